@@ -104,3 +104,29 @@ def earliest_bound(periods: tuple[Period, ...]) -> date:
 
 def parse_date(value: date | str) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
+
+
+def period_columns(as_of):
+    """The report periods as column expressions of a date column ``as_of`` (same rules as
+    :func:`report_periods`), for plans that compute many report dates at once.
+    Returns a list of (name, lo, hi, days) columns."""
+    from pyspark.sql import functions as F
+
+    ms = F.trunc(as_of, "MM")
+    qs = F.trunc(as_of, "QUARTER")
+    ws = F.date_trunc("WEEK", F.date_add(as_of, 1)).cast("date")
+    to_date_days = F.dayofmonth(F.date_sub(as_of, 1))
+    return [
+        ("LYSM", F.add_months(ms, -12), F.add_months(ms, -11), F.dayofmonth(F.last_day(F.add_months(as_of, -12)))),
+        ("LYMTD", F.add_months(ms, -12), F.add_months(as_of, -12), to_date_days),
+        ("LQ", F.add_months(qs, -3), qs, F.datediff(qs, F.add_months(qs, -3))),
+        ("LM", F.add_months(ms, -1), ms, F.dayofmonth(F.last_day(F.add_months(as_of, -1)))),
+        ("LMTD", F.add_months(ms, -1), F.add_months(as_of, -1), to_date_days),
+        ("MTD", ms, as_of, to_date_days),
+        ("LW", F.date_sub(ws, 7), ws, F.lit(7)),
+        ("CW", ws, as_of, F.nullif(F.datediff(as_of, ws), F.lit(0))),
+    ]
+
+
+# A billing day can fall in a report period of report dates up to this many days later.
+MAX_PERIOD_REACH_DAYS = 400

@@ -53,6 +53,13 @@ def report_metrics(lines: DataFrame, as_of: date, floor_date: date = sales.FLOOR
     return sales.kept_keys(sales.key_metrics(base, report_periods(as_of)))
 
 
+def report_from_base(base: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame,
+                     as_of: date, executives_mode: str = "distinct") -> DataFrame:
+    """The report from base rows (or their daily rollup) instead of raw billing lines."""
+    kept = sales.kept_keys(sales.key_metrics(base, report_periods(as_of)))
+    return _with_dimensions(kept, customers, offices, executives, executives_mode)
+
+
 def sales_report(lines: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame,
                  as_of: date, executives_mode: str = "distinct", floor_date: date = sales.FLOOR_DATE,
                  products=sales.REPORT_PRODUCTS) -> DataFrame:
@@ -60,6 +67,11 @@ def sales_report(lines: DataFrame, customers: DataFrame, offices: DataFrame, exe
     customer's executives (fan-out for ``distinct``), the customer name. Unordered; see
     :func:`order_report` for the delivered order."""
     kept = report_metrics(lines, as_of, floor_date, products)
+    return _with_dimensions(kept, customers, offices, executives, executives_mode)
+
+
+def _with_dimensions(kept: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame,
+                     executives_mode: str) -> DataFrame:
     office = broadcast_if_small(dims.office_rows(offices), dims.OFFICE_BROADCAST_ROWS)
     if executives_mode == "distinct":
         execs = dims.executive_distinct(executives)
@@ -72,7 +84,7 @@ def sales_report(lines: DataFrame, customers: DataFrame, offices: DataFrame, exe
         .join(execs, "customer_id", "left")
         .join(dims.customer_names(customers), "customer_id", "left")
     )
-    return _project(joined)
+    return _project_with(joined, ("as_of",)) if "as_of" in kept.columns else _project(joined)
 
 
 def order_report(report: DataFrame) -> DataFrame:
@@ -130,3 +142,46 @@ def report_as_text(report_df: DataFrame) -> DataFrame:
     return report_df.select(
         *[F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in report_df.columns]
     )
+
+
+def report_range(rollup: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame,
+                 first: date, last: date, executives_mode: str = "distinct") -> DataFrame:
+    """Reports for every ``as_of`` in [first, last] in one plan, tagged with ``as_of``.
+
+    Last order date and latest customer group do not depend on the report date and are computed
+    once per key. Each rollup row is exploded only into the report dates whose periods can contain
+    it (at most the range length, and only rows of the last ~13 months), and one aggregation over
+    (key, as_of) yields every date's period sums."""
+    from salespulse.functions.calendar import MAX_PERIOD_REACH_DAYS, add_months, month_start, period_columns
+
+    d = F.col("billing_date")
+    per_key = sales.key_sums(rollup, ()).select(*sales.KEY, "last_order_date", "latest_group")
+    per_key = per_key.withColumn(
+        "CustomerGroup", F.max("latest_group").over(Window.partitionBy("customer_id")).getField("group")
+    ).drop("latest_group")
+    earliest = add_months(month_start(first), -12)
+    candidates = F.sequence(F.greatest(F.lit(first), F.date_add(d, 1)),
+                            F.least(F.lit(last), F.date_add(d, MAX_PERIOD_REACH_DAYS)))
+    rows = (rollup.where((d >= F.lit(earliest)) & (d < F.lit(last)) & F.col("sales_office_id").isNotNull())
+            .select(*sales.KEY, "billing_date", "units", F.explode(candidates).alias("as_of")))
+    periods = period_columns(F.col("as_of"))
+    sums = rows.groupBy(*sales.KEY, "as_of").agg(
+        *[F.sum(F.when((d >= lo) & (d < hi), F.col("units"))).alias(name) for name, lo, hi, _ in periods])
+    averages = sums.select(
+        *sales.KEY, "as_of",
+        *[F.coalesce(F.col(name) / (days * F.lit(float(sales.QUANTITY_UNITS))), F.lit(0.0)).alias(name)
+          for name, _, _, days in periods])
+    kept = (
+        averages.where(sales.active())
+        .join(per_key, list(sales.KEY))
+        .withColumns(sales.differences())
+        .withColumn("Sales_Trend", sales.trend(F.col("MTD"), F.col("LYMTD")))
+        .withColumns(sales.growth_ratios())
+    )
+    out = _with_dimensions(kept, customers, offices, executives, executives_mode)
+    return out
+
+
+def _project_with(joined: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    names = _rename_out()
+    return joined.select(*[names.get(c, F.col(c)).alias(c) for c in REPORT_COLUMNS], *extra)

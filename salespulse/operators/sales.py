@@ -54,9 +54,11 @@ def _latest_group_struct() -> Column:
 
 
 def key_sums(base: DataFrame, periods: tuple[Period, ...], keys=KEY) -> DataFrame:
-    """One aggregation: per key, the sum of quantity (micro-units) in each period (null when the key has no row
+    """One aggregation: per key, the sum of quantity (micro-units; a pre-summed ``units`` column is
+    used when present, so a daily rollup of the base rows works as input too) in each period (null when the key has no row
     in it), the last billing date, and the (date, group) of its latest non-null customer group."""
-    d, q = F.col("billing_date"), quantity_units(F.col("sales_quantity"))
+    d = F.col("billing_date")
+    q = F.col("units") if "units" in base.columns else quantity_units(F.col("sales_quantity"))
     aggs = [F.sum(F.when(in_period(d, p), q)).alias(p.name) for p in periods]
     aggs += [F.max(d).alias("last_order_date"), _latest_group_struct().alias("latest_group")]
     return base.groupBy(*keys).agg(*aggs)
@@ -172,3 +174,10 @@ def report_keys(base: DataFrame) -> DataFrame:
 
 def last_order_date(base: DataFrame, keys=KEY) -> DataFrame:
     return base.groupBy(*keys).agg(F.max("billing_date").alias("last_order_date"))
+
+
+def daily_rollup(base: DataFrame) -> DataFrame:
+    """Base rows summed per key, billing day and customer group (as micro-units). The report over
+    this rollup equals the report over the base rows, at a fraction of the input size."""
+    return base.groupBy(*KEY, "billing_date", "customer_group").agg(
+        F.sum(quantity_units(F.col("sales_quantity"))).alias("units"))

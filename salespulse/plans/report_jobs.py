@@ -145,3 +145,20 @@ def report_customer_rollup(spark: SparkSession, tables_dir: str, as_of: date | s
 
 def trend_mix_by_region(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:
     return rollups.trend_mix_by_region(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "sales_offices"))
+
+
+def report_sql_text() -> str:
+    """The report as one parameterised Spark SQL text (see ``sales_report.sql``)."""
+    from importlib import resources
+
+    return resources.files("salespulse.plans").joinpath("sales_report.sql").read_text()
+
+
+def sales_report_sql_text(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
+                          floor_date: date | str = sales.FLOOR_DATE, products=sales.REPORT_PRODUCTS) -> DataFrame:
+    """Run the report's SQL text over temp views of the input tables, with bound parameters."""
+    for name, df in zip(REPORT_INPUTS, _inputs(spark, tables_dir)):
+        df.createOrReplaceTempView(name)
+    args = {"as_of": F.lit(parse_date(as_of)), "floor_date": F.lit(parse_date(floor_date)),
+            "products": F.array(*[F.lit(p) for p in products])}
+    return spark.sql(report_sql_text(), args=args)
