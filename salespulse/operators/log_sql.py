@@ -86,3 +86,11 @@ TAB_USAGE_BY_ROLE = f"""
 SELECT role, trim(details) AS tab, count(*) AS switches, count(DISTINCT lower(trim(email))) AS users
 FROM ({DISTINCT_LOG}) WHERE action = 'Tab Switch' GROUP BY ALL
 """
+
+# Daily aggregate after all loaded lines: copies of a line count once, quantities summed exactly.
+DAILY_SALES_AGGREGATE = """
+SELECT billing_date, customer_id, sales_office_id, product_hierarchy1,
+       sum(CAST(round(sales_quantity * 1000000) AS BIGINT)) / 1000000.0 AS quantity, count(*) AS line_count
+FROM (SELECT DISTINCT ON (billing_doc, item_no) * FROM billing_lines)
+GROUP BY ALL
+"""
