@@ -12,7 +12,7 @@ from salespulse.functions.timefmt import as_utc
 from salespulse.operators import activity, signin
 from salespulse.plans.snapshots import read_partition, write_partition
 from salespulse.session import job_dir, path_exists
-from salespulse.sources.tables import SCHEMAS, read_table
+from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
 LOCKOUT_AT = "2026-06-15 12:00:00"
 TOKENS_AT = "2026-10-01 12:00:00"
@@ -114,7 +114,7 @@ def append_new_events(spark: SparkSession, typed: DataFrame, table: str) -> None
     anti-join only reads the days present in the batch)."""
     rows = typed.withColumn("log_date", log_day(F.col("logged_at")))
     if path_exists(spark, table):
-        existing = spark.read.schema(LOG_TABLE_SCHEMA.add("log_date", T.DateType())).parquet(table)
+        existing = spark.read.schema(with_field(LOG_TABLE_SCHEMA, "log_date", T.DateType())).parquet(table)
         rows = rows.join(existing.select("log_date", "id"), ["log_date", "id"], "left_anti")
     # Range partitioning on (day, id) keeps few files per day and splits a busy day over tasks.
     rows.repartitionByRange("log_date", "id").write.mode("append").partitionBy("log_date").parquet(table)

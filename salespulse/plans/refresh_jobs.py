@@ -15,7 +15,7 @@ from salespulse.operators import daily, report, sales
 from salespulse.plans.report_jobs import _inputs, build_report
 from salespulse.plans.snapshots import has_partition, read_partition, read_partitions, write_partition
 from salespulse.session import job_dir, path_exists, read_text, write_text
-from salespulse.sources.tables import SCHEMAS, read_table
+from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
 BUSINESS_DAY_HOUR = 9
 SNAPSHOT_NOW = "2026-12-16 10:00:00"
@@ -167,5 +167,5 @@ def warehouse_fact_extract(spark: SparkSession, tables_dir: str, lake_root: str
     table. With a JDBC source, pass ``jdbc_billing_lines(...)`` to :func:`land_billing_lines`."""
     root = lake_root or job_dir(spark, "billing_lines_lake", tables_dir)
     land_billing_lines(read_table(spark, tables_dir, "billing_lines"), root)
-    schema = SCHEMAS["billing_lines"].add("billing_month", T.StringType())
+    schema = with_field(SCHEMAS["billing_lines"], "billing_month", T.StringType())
     return spark.read.schema(schema).parquet(root).drop("billing_month")

@@ -65,3 +65,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` would change it in place)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])

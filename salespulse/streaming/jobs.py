@@ -22,7 +22,7 @@ from salespulse.operators import activity, daily, signin
 from salespulse.plans.log_jobs import append_new_events, read_log_table
 from salespulse.plans.refresh_jobs import read_daily_aggregate
 from salespulse.session import job_dir, path_exists
-from salespulse.sources.tables import SCHEMAS, table_path
+from salespulse.sources.tables import SCHEMAS, table_path, with_field
 
 ACCOUNT_BUCKETS = 16
 
@@ -60,7 +60,7 @@ def daily_sales_aggregate_stream(spark: SparkSession, tables_dir: str, root: str
     """Keep the daily aggregate current from a stream of billing lines, late lines included."""
     root = root or job_dir(spark, "daily_sales_aggregate_stream", tables_dir)
     store, table = f"{root}/lines", f"{root}/daily"
-    line_schema = SCHEMAS["billing_lines"].add("billing_month", T.StringType())
+    line_schema = with_field(SCHEMAS["billing_lines"], "billing_month", T.StringType())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -83,7 +83,7 @@ def _bucket(email) -> F.Column:
 
 def _bucketed_replay(spark: SparkSession, tables_dir: str, table: str, root: str, decide) -> DataFrame:
     store, results = f"{root}/events", f"{root}/results"
-    schema = SCHEMAS[table].add("bucket", T.IntegerType())
+    schema = with_field(SCHEMAS[table], "bucket", T.IntegerType())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
