@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm import words as W
-from salespulse.llm.tables import runs
+from salespulse.llm.tables import runs, typed
 
 #: Hashes that a task gathers before it sends them on by bucket.
 PACK = 1 << 21
@@ -35,8 +35,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     there, so a passage in very many documents is sent once for each pack, not for each document.
     """
     block = length // 2
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = typed(docs, doc_id="bigint", text="string")
     known = docs.where("doc_id IS NOT NULL")
 
     anchored = (known.mapInArrow(_block_packer(block, buckets), _PACKED).repartition("bucket")
@@ -51,9 +51,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     return whole.unionByName(nameless).mapInArrow(_remover(length), "doc_id long, n_words long, n_removed long, text string")
 
 
-def _pack(hashes: np.ndarray, doc_ids: np.ndarray, buckets: int, probe: bool, kind: type) -> Iterator[tuple]:
-    """Rows with the hashes of each bucket. ``doc_ids`` has equal values together."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+def _pack(place: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray, buckets: int, probe: bool, kind: type) -> Iterator[tuple]:
+    """Rows with the hashes of each bucket, which ``place`` decides. ``doc_ids`` has equal values together."""
+    bucket = (place % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
     order = np.argsort(bucket, kind="stable")
     bucket, doc_ids = bucket[order], doc_ids[order]
     hashes = (hashes[order] >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
@@ -85,9 +85,9 @@ def _gathered(batches, find: Callable, send: Callable) -> Iterator[pa.RecordBatc
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for begin, end, words in W.slices(batch.column("text")):
-            for hashes, row in find(words, batch, begin, end):
-                held.append((hashes, ids[begin:end][row]))
-                size += len(hashes)
+            for *hashes, row in find(words, batch, begin, end):
+                held.append((*hashes, ids[begin:end][row]))
+                size += len(row)
             if size >= PACK:
                 yield from send(*map(np.concatenate, zip(*held, strict=True)))
                 held, size = [], 0
@@ -112,9 +112,9 @@ def _block_packer(block: int, buckets: int):
         ends = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))
         keep = np.unique(np.concatenate([ends[:-1], ends[1:] - 1]))  # the smallest and largest doc_id of each block
         if len(keep):
-            yield _rows(list(_pack(own[keep], own_ids[keep], buckets, False, np.uint32)))
+            yield _rows(list(_pack(own[keep], own[keep], own_ids[keep], buckets, False, np.uint32)))
         if len(hashes):
-            yield _rows(list(_pack(hashes, doc_ids, buckets, True, np.uint32)))
+            yield _rows(list(_pack(hashes, hashes, doc_ids, buckets, True, np.uint32)))
 
     return lambda batches: _gathered(batches, find, send)
 
@@ -174,32 +174,33 @@ def _joined(lists: pa.Array, i: int) -> np.ndarray:
 
 def _window_packer(length: int, block: int, buckets: int):
     """Sends each window of the full length around a hit once for a pack, with the smallest doc_id that has it. The
-    other documents of the pack are told at once."""
+    other documents of the pack are told at once. The least block hash in a window decides its bucket, so that
+    neighbouring windows of a passage mostly go to the same one."""
 
     def find(words, batch, begin, end):
         anchors, at = W.grams(words, block)
         windows, bounds = W.grams(words, length)
         anchors = W.mix(anchors << np.uint64(1) >> np.uint64(1))
         keys = (anchors >> np.uint64(32) << np.uint64(32)) | anchors % np.uint64(buckets)
+        least = W.sliding_minimum(anchors, length - block + 1)
         hits = batch.column("hits")
         for i in range(end - begin):
-            if bounds[i + 1] > bounds[i]:
+            size = bounds[i + 1] - bounds[i]
+            if size:
                 hit = np.concatenate([[0], np.cumsum(np.isin(keys[at[i]: at[i + 1]], _joined(hits, begin + i)))])
-                size = bounds[i + 1] - bounds[i]
                 near = hit[length - block + 1:][:size] > hit[:size]
-                yield windows[bounds[i]: bounds[i + 1]][near], np.full(near.sum(), i)
+                yield windows[bounds[i]: bounds[i + 1]][near], least[at[i]: at[i] + size][near], np.full(near.sum(), i)
 
-    def send(windows, doc_ids):
+    def send(windows, least, doc_ids):
         order = np.lexsort((doc_ids, windows))
-        windows, doc_ids = windows[order], doc_ids[order]
+        windows, least, doc_ids = windows[order], least[order], doc_ids[order]
         new = np.concatenate([[True], windows[1:] != windows[:-1]])
-        least = doc_ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-        later = (doc_ids != least) & np.concatenate([[True], (windows[1:] != windows[:-1]) | (doc_ids[1:] != doc_ids[:-1])])
-        for chosen, probe in ((new, False), (later, True)):
+        first = doc_ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        later = (doc_ids != first) & np.concatenate([[True], (windows[1:] != windows[:-1]) | (doc_ids[1:] != doc_ids[:-1])])
+        for chosen, place, probe in ((new, least, False), (later, W.mix(doc_ids.astype(np.uint64)), True)):
             if chosen.any():
-                hashes, ids = windows[chosen], doc_ids[chosen]
-                order = np.argsort(ids, kind="stable")
-                yield _rows(list(_pack(hashes[order], ids[order], buckets, probe, np.uint64)))
+                order = np.flatnonzero(chosen)[np.argsort(doc_ids[chosen], kind="stable")]
+                yield _rows(list(_pack(place[order], windows[order], doc_ids[order], buckets, probe, np.uint64)))
 
     return lambda batches: _gathered(batches, find, send)
 

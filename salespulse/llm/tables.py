@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salespulse.session import work_dir
 
@@ -20,6 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def typed(df: DataFrame, **types: str) -> DataFrame:
+    """The named columns, cast where they have another type. Columns that need no cast stay as they are, so that
+    Spark can shuffle a table once for several joins."""
+    have = dict(df.dtypes)
+    return df.select(*[F.col(c) if have[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in types.items()])
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows of sorted batches, one table for each run of equal ``key`` values, also across batches."""
     held: list[pa.RecordBatch] = []

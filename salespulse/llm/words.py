@@ -139,3 +139,15 @@ def whole(words: Words) -> np.ndarray:
     np.cumsum(words.hash * _power("word", size), out=total[1:])
     first, last = words.first[:-1], words.first[1:]
     return mix((total[last] - total[first]) * _power("word", size + 1, True)[first] + (last - first).astype(np.uint64))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values."""
+    if len(values) < width:
+        return values[:0]
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return np.minimum(values[:len(values) - rest], values[rest:])
