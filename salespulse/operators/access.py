@@ -115,8 +115,8 @@ def scope_visibility(report: DataFrame, users: DataFrame) -> DataFrame:
     """For every active user: total report rows, rows the user may see, and their MTD volume."""
     active = users.where(F.col("is_active") == 1)
     column_scopes = [
-        r["scope_type"] for r in active.select("scope_type").distinct().limit(REGION_LIST_ROWS).collect()
-        if r["scope_type"] not in (None, "", SCOPE_ALL, SCOPE_OFFICES) and r["scope_type"] in report.columns
+        r["scope_type"] for r in active.where(F.col("scope_type").isin(*report.columns)).select("scope_type").distinct().collect()
+        if r["scope_type"] not in ("", SCOPE_ALL, SCOPE_OFFICES)
     ]
     facets = _report_facets(report, column_scopes).cache()
     totals = facets.where(F.col("kind") == F.lit(SCOPE_OFFICES)).agg(
@@ -183,11 +183,8 @@ def user_regions(report: DataFrame, users: DataFrame, aliases: DataFrame) -> Dat
     resolved region of the first report row (lowest MTD vs LYMTD difference) in the user's offices
     whose region resolves, or null."""
     active = users.where(F.col("is_active") == 1)
-    regions = sorted(r["region"] for r in canonical_regions(aliases).limit(REGION_LIST_ROWS + 1).collect())
-    if len(regions) > REGION_LIST_ROWS:
-        raise ValueError("too many canonical regions to list per user")
-    wide = active.where(F.col("role").isin(*WIDE_ROLES)).select(
-        "email", F.explode(F.array(*[F.lit(r) for r in regions]).cast("array<string>")).alias("region"))
+    regions = canonical_regions(aliases).withColumn("_wide", F.lit(True))
+    wide = active.withColumn("_wide", F.col("role").isin(*WIDE_ROLES)).join(regions, "_wide").select("email", "region")
     rows = resolve_region(F.col("Region"), aliases,
                           report.select(norm_office(F.col("SO")).alias("office"), "Region", "MTD_vs_LYMTD_Abs_LPD_Diff"),
                           out="resolved")

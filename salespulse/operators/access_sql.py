@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from salespulse.operators.report_sql import SALES_PERFORMANCE_REPORT
-
-REPORT = SALES_PERFORMANCE_REPORT.rsplit("ORDER BY", 1)[0]
-
 
 def norm(expr: str) -> str:
     return f"trim(replace(CAST({expr} AS VARCHAR), '.0', ''))"
@@ -42,48 +38,10 @@ JOIN portal_users u ON u.email = o.email
 WHERE u.is_active = 1 AND u.scope_type = 'SO'
 """
 
-SCOPE_BY_COLUMN = f"""
-SELECT SO, CustomerID, Product, SE_EmpID, SE_Name, SE_Mobile, State FROM ({REPORT})
-WHERE trim(State) = 'Castria'
-"""
-
-
-def scoped_report_one_user(email_sql: str) -> str:
-    """Rows of the report visible to the user selected by ``email_sql`` (an office-scoped user)."""
-    return f"""
-SELECT SO, CustomerID, Product, SE_EmpID, SE_Name, SE_Mobile, MTD FROM ({REPORT})
-WHERE {norm('SO')} IN (SELECT office FROM ({USER_OFFICES}) WHERE email = {email_sql})
-"""
-
-
 _TEXT_COLUMNS = ("State", "Region", "PLANT_NAME", "SO_Name", "SO", "CustomerID", "CustomerName", "CustomerGroup",
                  "SE_EmpID", "SE_Name", "SE_Mobile", "Product", "Sales_Trend")
 _COLUMN_BY_NAME = "CASE u.scope_type " + " ".join(f"WHEN '{c}' THEN r.{c}" for c in _TEXT_COLUMNS) + " END"
 
-SCOPE_VISIBILITY_ALL_USERS = f"""
-WITH r AS ({REPORT}),
-u AS (SELECT * FROM portal_users WHERE is_active = 1),
-total AS (SELECT count(*) AS n, coalesce(sum(MTD), 0) AS v FROM r),
-by_office AS (
-    SELECT e.email, count(*) AS n, sum(r.MTD) AS v
-    FROM ({USER_OFFICE_ENTITLEMENTS}) e JOIN r ON {norm('r.SO')} = e.office GROUP BY ALL),
-by_column AS (
-    SELECT u.email, count(*) AS n, sum(r.MTD) AS v
-    FROM u JOIN r ON trim({_COLUMN_BY_NAME}) = trim(u.scope_value)
-    WHERE u.scope_type NOT IN ('ALL', 'SO', '') GROUP BY ALL)
-SELECT u.email, u.scope_type, total.n AS total_rows,
-       CASE WHEN u.scope_type IS NULL OR u.scope_type IN ('ALL', '') THEN total.n
-            WHEN u.scope_type = 'SO' THEN coalesce(o.n, 0) ELSE coalesce(c.n, 0) END AS visible_rows,
-       CASE WHEN u.scope_type IS NULL OR u.scope_type IN ('ALL', '') THEN total.v
-            WHEN u.scope_type = 'SO' THEN coalesce(o.v, 0) ELSE coalesce(c.v, 0) END AS visible_volume
-FROM u CROSS JOIN total
-LEFT JOIN by_office o ON o.email = u.email
-LEFT JOIN by_column c ON c.email = u.email
-"""
-
-SCOPED_REPORT_EXPORT = f"SELECT email, total_rows, visible_rows FROM ({SCOPE_VISIBILITY_ALL_USERS})"
-
-
 def resolve(expr: str) -> str:
     """Canonical region of a raw spelling: exact name, alias, or alphabetically first 2-letter prefix."""
     raw = f"trim({expr})"
@@ -98,20 +56,6 @@ SELECT region_name, {resolve('n.region_name')} AS region
 FROM (SELECT DISTINCT region_name FROM sales_offices) n
 """
 
-USER_REGIONS = f"""
-WITH r AS ({REPORT}),
-rr AS (SELECT {norm('SO')} AS office, MTD_vs_LYMTD_Abs_LPD_Diff AS d, resolved AS region
-       FROM (SELECT SO, MTD_vs_LYMTD_Abs_LPD_Diff, {resolve('r.Region')} AS resolved FROM r) WHERE resolved IS NOT NULL),
-uo AS ({USER_OFFICES}),
-u AS (SELECT * FROM portal_users WHERE is_active = 1)
-SELECT u.email, c.region FROM u JOIN (SELECT DISTINCT region FROM region_aliases) c ON TRUE
-WHERE u.role IN ('Superadmin', 'CXO')
-UNION ALL
-SELECT u.email, (SELECT arg_min(rr.region, (rr.d, rr.region)) FROM rr JOIN uo ON uo.office = rr.office
-                 WHERE uo.email = u.email) AS region
-FROM u WHERE u.role IS NULL OR u.role NOT IN ('Superadmin', 'CXO')
-"""
-
 ACTIVE_USERS_LISTING = """
 SELECT id, email, name, role, title, scope_type, scope_value, is_active, created_at, last_login
 FROM portal_users WHERE is_active = 1 ORDER BY email

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salespulse.operators.sales import QUANTITY_UNITS, quantity_units
+from salespulse.operators.sales import quantity_units
 
 LINE_KEY = ("billing_doc", "item_no")
 DAY_KEY = ("billing_date", "customer_id", "sales_office_id", "product_hierarchy1")
@@ -23,7 +23,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def daily_aggregate(distinct: DataFrame) -> DataFrame:
     """Quantity (exact sum) and number of lines per day key, from distinct lines."""
     return distinct.groupBy(*DAY_KEY).agg(
-        (F.sum(quantity_units(F.col("sales_quantity"))) / F.lit(float(QUANTITY_UNITS))).alias("quantity"),
+        F.sum(quantity_units(F.col("sales_quantity"))).cast("double").alias("quantity"),
         F.count(F.lit(1)).alias("line_count"))
 
 

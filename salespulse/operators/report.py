@@ -169,7 +169,7 @@ def report_range(rollup: DataFrame, customers: DataFrame, offices: DataFrame, ex
         *[F.sum(F.when((d >= lo) & (d < hi), F.col("units"))).alias(name) for name, lo, hi, _ in periods])
     averages = sums.select(
         *sales.KEY, "as_of",
-        *[F.coalesce(F.col(name) / (days * F.lit(float(sales.QUANTITY_UNITS))), F.lit(0.0)).alias(name)
+        *[F.coalesce((F.col(name) / days).cast("double"), F.lit(0.0)).alias(name)
           for name, _, _, days in periods])
     kept = (
         averages.where(sales.active())

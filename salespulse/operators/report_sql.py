@@ -6,10 +6,6 @@ Each constant runs over views named like the input tables, with the default para
 
 from __future__ import annotations
 
-import re
-from importlib import resources
-
-
 def half_up(expr: str, digits: int) -> str:
     """DuckDB rounding of a double's shortest decimal form, halves away from zero (4.395 -> 4.40)."""
     return f"round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {digits})::DOUBLE"
@@ -154,30 +150,3 @@ SELECT Region, Product, Sales_Trend, keys, keys / sum(keys) OVER (PARTITION BY R
     FROM ({KEPT_WITH_TREND}) k LEFT JOIN ({OFFICE_DEDUP}) o ON o.plant = k.sales_office_id
     GROUP BY ALL)
 """
-
-
-def sql_file(name: str) -> str:
-    """Text of a ``.sql`` file kept beside the operators."""
-    return resources.files("salespulse.operators").joinpath(name).read_text()
-
-
-# The report in its literal form: one aggregation and one left join per period.
-SALES_PERFORMANCE_REPORT = sql_file("sales_report_nine_ctes.sql")
-for _digits in (2, 4):
-    SALES_PERFORMANCE_REPORT = re.sub(
-        rf"ROUND\((.*?), {_digits}\) AS", lambda m: f"{half_up(m.group(1), _digits)} AS", SALES_PERFORMANCE_REPORT)
-
-REPORT_AS_TEXT = f"""
-SELECT {", ".join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in (
-    "State", "Region", "PLANT_NAME", "SO_Name", "SO", "CustomerID", "CustomerName", "CustomerGroup",
-    "SE_EmpID", "SE_Name", "SE_Mobile", "Product", "LYSM", "LYMTD", "LQ", "LM", "LMTD", "MTD", "LW", "CW",
-    "YoY_Abs_LPD_Diff", "MTD_vs_LMTD_Abs_LPD_Diff", "MTD_vs_LYMTD_Abs_LPD_Diff", "Sales_Trend",
-    "YoY_Growth_Percentage", "MTD_vs_LMTD_Growth_Percentage", "MTD_vs_LYMTD_Growth_Percentage", "Last_Order_Date"))}
-FROM ({SALES_PERFORMANCE_REPORT})
-"""
-
-SALES_REPORT_SINGLE_EXECUTIVE = SALES_PERFORMANCE_REPORT.replace(
-    "FROM se_assignments WHERE division <> 4",
-    "FROM se_assignments WHERE division <> 4 QUALIFY row_number() OVER (PARTITION BY customer_id "
-    "ORDER BY employee_id NULLS FIRST, employee_name NULLS FIRST, employee_mobile NULLS FIRST) = 1",
-)

@@ -27,8 +27,6 @@ KEY = ("customer_id", "sales_office_id", "product_hierarchy1")
 BASE_COLUMNS = ("billing_date", "customer_id", "customer_group", "sales_office_id", "product_hierarchy1", "sales_quantity")
 
 # Quantities are summed as whole micro-units (a long sum is exact, so the result does not depend on
-# how rows are split over tasks) and divided once by days x units when averaged.
-QUANTITY_UNITS = 1_000_000
 
 TREND_NEW, TREND_DECLINE, TREND_GROWTH, TREND_STAGNANT = "New Customer", "Decline", "Growth", "Stagnant"
 
@@ -54,7 +52,7 @@ def _latest_group_struct() -> Column:
 
 
 def key_sums(base: DataFrame, periods: tuple[Period, ...], keys=KEY) -> DataFrame:
-    """One aggregation: per key, the sum of quantity (micro-units; a pre-summed ``units`` column is
+    """One aggregation: per key, the sum of quantity (exact; a pre-summed ``units`` column is
     used when present, so a daily rollup of the base rows works as input too) in each period (null when the key has no row
     in it), the last billing date, and the (date, group) of its latest non-null customer group."""
     d = F.col("billing_date")
@@ -65,14 +63,14 @@ def key_sums(base: DataFrame, periods: tuple[Period, ...], keys=KEY) -> DataFram
 
 
 def quantity_units(q: Column) -> Column:
-    """Quantity as a whole number of micro-units, for exact and order-independent sums."""
-    return F.round(q * F.lit(float(QUANTITY_UNITS))).cast("long")
+    """Quantity as a decimal, for exact and order-independent sums."""
+    return q.cast("decimal(38,18)")
 
 
 def average(sum_col: Column, days: int | None) -> Column:
-    """Average per day of a period sum of micro-units; null when there is no row or no day count.
-    One division of two exact integers gives the correctly rounded double of the true average."""
-    return sum_col / F.lit(float(days * QUANTITY_UNITS)) if days else F.lit(None).cast("double")
+    """Average per day of an exact period sum; null when there is no row or no day count. The division is
+    exact to 18 digits after the point, so ties round as in decimal arithmetic."""
+    return (sum_col / F.lit(days)).cast("double") if days else F.lit(None).cast("double")
 
 
 def with_averages(sums: DataFrame, periods: tuple[Period, ...], zero_fill: bool = True) -> DataFrame:

@@ -53,7 +53,7 @@ def lockout_at(attempts: DataFrame, at: datetime | str, window_s: int = LOCKOUT_
 def lockout_rolling(attempts: DataFrame, window_s: int = LOCKOUT_WINDOW_S, limit: int = LOCKOUT_LIMIT) -> DataFrame:
     """Every attempt with the failures of its account in [t - window, t] and the lock flag."""
     t = timed_attempts(attempts)
-    counted = trailing_sum(t, "email", "sec", F.col("failed").cast("int"), window_s, "failures")
+    counted = trailing_sum(t, "email", "sec", F.coalesce(F.col("failed"), F.lit(False)).cast("int"), window_s, "failures")
     return counted.select("id", "email", F.col("ts").alias("attempted_at"), F.col("failures").cast("long"),
                           (F.col("failures") >= F.lit(limit)).alias("locked"))
 

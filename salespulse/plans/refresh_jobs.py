@@ -4,17 +4,19 @@ and the warehouse extract into the lake."""
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.functions.calendar import parse_date
+from salespulse.functions.calendar import add_months, parse_date
 from salespulse.functions.timefmt import as_utc
 from salespulse.operators import daily, report, sales
 from salespulse.plans.report_jobs import _inputs, build_report
-from salespulse.plans.snapshots import has_partition, read_partition, read_partitions, write_partition
-from salespulse.session import job_dir, path_exists, read_text, write_text
+from salespulse.plans.snapshots import has_partition, read_partition, read_partitions, write_partition, write_partitions
+from salespulse.session import fresh_dir, job_dir, path_exists, read_text, write_text
 from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
 BUSINESS_DAY_HOUR = 9
@@ -60,34 +62,31 @@ def _runs(days: list[date]) -> list[tuple[date, date]]:
 
 
 def report_backfill_range(spark: SparkSession, tables_dir: str, first_day: date | str = BACKFILL_FIRST,
-                          last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None) -> DataFrame:
+                          last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None,
+                          rebuild: tuple[date, ...] = ()) -> DataFrame:
     """Rebuild one report snapshot partition per day in [first_day, last_day].
 
-    The base rows are first reduced to a daily rollup stored beside the snapshots (read once per
-    run instead of once per day). Days whose partition is already complete are skipped, so a
-    restarted run resumes where it stopped. Each run of consecutive missing days is built by one
-    plan (:func:`~salespulse.operators.report.report_range`), and each day replaces only its own
-    partition.
+    The base rows are first reduced to a daily rollup, stored for this run (read once per run instead of
+    once per day). Days whose partition is already complete are skipped, so a restarted run resumes
+    where it stopped; days in ``rebuild`` are built again from the lines as they are now. Each run of
+    consecutive days is built by one plan (:func:`~salespulse.operators.report.report_range`), and
+    each day replaces only its own partition.
     """
     first, last = parse_date(first_day), parse_date(last_day)
     root = snapshot_root or job_dir(spark, "report_backfill", tables_dir)
     lines, customers, offices, executives = _inputs(spark, tables_dir)
-    rollup_path = f"{root}/_rollup/{first.isoformat()}_{last.isoformat()}"
-    if not path_exists(spark, f"{rollup_path}/_SUCCESS"):
-        sales.daily_rollup(sales.base_sales(lines)).write.mode("overwrite").parquet(rollup_path)
-    rollup = spark.read.parquet(rollup_path)
-    schema = report.report_from_base(rollup, customers, offices, executives, first).schema
-    missing = [first + timedelta(days=i) for i in range((last - first).days + 1)
-               if not has_partition(spark, root, "as_of", first + timedelta(days=i))]
+    base = sales.daily_rollup(sales.base_sales(lines))
+    schema = report.report_from_base(base, customers, offices, executives, first).schema
+    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    missing = [day for day in days if day in rebuild or not has_partition(spark, root, "as_of", day)]
     if missing:
+        rollup_path = fresh_dir(spark, "report_backfill_rollup")
+        base.write.parquet(rollup_path)
+        rollup = spark.read.parquet(rollup_path)
         for lo, hi in _runs(missing):
             built = report.report_range(rollup, customers, offices, executives, lo, hi)
-            (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("as_of").parquet(root))
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in BACKFILL_COLUMNS]))
-    stored = read_partitions(spark, root, schema, "as_of", T.DateType())
-    return stored.where(F.col("as_of").between(F.lit(first), F.lit(last))).select(*BACKFILL_COLUMNS)
+            write_partitions(built, root, "as_of", [day for day in missing if lo <= day <= hi])
+    return read_partitions(spark, root, schema, "as_of", T.DateType(), days).select(*BACKFILL_COLUMNS)
 
 
 AGGREGATE_SCHEMA = T.StructType([
@@ -110,23 +109,22 @@ def daily_sales_aggregate_upsert(spark: SparkSession, tables_dir: str, cutoff: d
     distinct lines loaded by the cutoff, so late lines update their old day and copies count once.
     The cutoff reached is recorded; a restart resumes from it."""
     root = table_root or job_dir(spark, "daily_sales_aggregate", tables_dir)
-    table, marker = f"{root}/daily", f"{root}/_cutoff"
+    table, marker = f"{root}/daily", f"{root}/_cutoff_micros"
     lines = read_table(spark, tables_dir, "billing_lines")
     if cutoff is None:
-        reached = lines.agg(F.max("loaded_at")).first()[0]
-        cutoff_ts = F.lit(reached)
+        reached = lines.agg(F.unix_micros(F.max("loaded_at"))).first()[0]  # a number, free of any time zone
     else:
-        reached = as_utc(cutoff)
-        cutoff_ts = F.timestamp_seconds(F.lit(int(reached.timestamp())))
-    loaded = lines.where(F.col("loaded_at") <= cutoff_ts)
+        reached = round(as_utc(cutoff).timestamp() * 1_000_000)
+    loaded = lines.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(reached).cast("long")))
     last = read_text(spark, marker)
-    new = loaded if last is None else loaded.where(F.col("loaded_at") > F.timestamp_seconds(F.lit(int(float(last)))))
-    months = new.select(daily.billing_month(F.col("billing_date")).alias("_m")).distinct()
-    if new.limit(1).count() > 0:
-        touched = loaded.join(months, daily.billing_month(F.col("billing_date")) == F.col("_m"), "left_semi")
+    new = loaded if last is None else loaded.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(last))))
+    months = sorted(r.m for r in new.select(F.trunc("billing_date", "MM").alias("m")).distinct().collect())  # one row a month
+    if months:
+        in_months = [(F.col("billing_date") >= F.lit(m)) & (F.col("billing_date") < F.lit(add_months(m, 1))) for m in months]
+        touched = loaded.where(reduce(or_, in_months))  # ranges of literals reach the scan
         daily.write_months(daily.daily_aggregate(daily.distinct_lines(touched)), table)
     if reached is not None:
-        write_text(spark, marker, str(int(as_utc(reached).timestamp()) if isinstance(reached, datetime) else reached))
+        write_text(spark, marker, str(reached))
     if not path_exists(spark, table):
         return spark.createDataFrame([], AGGREGATE_SCHEMA).select(
             "billing_date", "customer_id", "sales_office_id", "product_hierarchy1", "quantity", "line_count")

@@ -1,45 +1,65 @@
-"""Partitioned snapshot tables: write one partition, read one back, test for a complete one.
+"""Partitioned snapshot tables: write a partition as a new build, then point readers to it.
 
-A snapshot partition is replaced with Spark's dynamic partition overwrite: the new files are
-committed to a staging folder and moved into place at job commit, so a failed run leaves the old
-partition (or none) and other partitions are never touched.
+Each write goes to a folder of its own, ``build=<id>``. Only when it is complete does a small marker
+file for each partition name it as the current one. So readers see the old rows or the new ones, never a
+part; a failed run leaves the old rows, and an empty result replaces the old one too.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.session import path_exists
+from salespulse.session import read_text, write_text
+
+
+def _marker(root: str, column: str, value) -> str:
+    return f"{root.rstrip('/')}/_current/{column}={quote(str(value), safe='')}"
 
 
-def partition_path(root: str, column: str, value) -> str:
-    return f"{root.rstrip('/')}/{column}={value}"
+def write_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> None:
+    """Replace the partitions ``values`` of the table at ``root`` with the rows of ``df`` that hold them."""
+    build = uuid.uuid4().hex
+    df.write.partitionBy(column).parquet(f"{root.rstrip('/')}/build={build}")
+    for value in values:
+        write_text(df.sparkSession, _marker(root, column, value), build)
 
 
 def write_partition(df: DataFrame, root: str, column: str, value) -> None:
     """Replace the ``column=value`` partition of the table at ``root`` with ``df``."""
-    (
-        df.withColumn(column, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(root)
-    )
+    write_partitions(df.withColumn(column, F.lit(value)), root, column, [value])
 
 
 def has_partition(spark: SparkSession, root: str, column: str, value) -> bool:
-    return path_exists(spark, partition_path(root, column, value))
+    """Whether a partition was written completely, be it with no rows."""
+    return read_text(spark, _marker(root, column, value)) is not None
 
 
 def read_partitions(spark: SparkSession, root: str, schema: T.StructType, column: str,
-                    column_type: T.DataType) -> DataFrame:
-    """Read the whole snapshot table with its data schema and a typed partition column."""
-    full = T.StructType(list(schema.fields) + [T.StructField(column, column_type, True)])
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+                    column_type: T.DataType, values: Iterable) -> DataFrame:
+    """The current rows of the given partitions, with their data schema and a typed partition column."""
+    builds: dict[str, list] = {}
+    for value in values:
+        build = read_text(spark, _marker(root, column, value))
+        if build:
+            builds.setdefault(build, []).append(value)
+    fields = [f for f in schema.fields if f.name != column] + [T.StructField(column, column_type, True)]
+    if not builds:
+        return spark.createDataFrame([], T.StructType(fields))
+    base = root.rstrip("/")
+    rows = (spark.read.schema(T.StructType([*fields, T.StructField("build", T.StringType())])).option("basePath", base)
+            .parquet(*[f"{base}/build={b}" for b in builds]))
+    current = F.lit(False)
+    for build, held in builds.items():
+        current = current | ((F.col("build") == build) & F.col(column).isin(held))
+    return rows.where(current).drop("build")
 
 
 def read_partition(spark: SparkSession, root: str, schema: T.StructType, column: str,
                    column_type: T.DataType, value) -> DataFrame:
-    return read_partitions(spark, root, schema, column, column_type).where(F.col(column) == F.lit(value))
+    return read_partitions(spark, root, schema, column, column_type, [value])

@@ -8,7 +8,6 @@ gets a private temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -39,7 +38,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source, so that reruns find their earlier state."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    fs, path = _fs_and_path(spark, source)
+    digest = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{_ROOT}/{job}/{digest}"
 
 

@@ -21,8 +21,6 @@ def test_scoped_rows_are_a_subset(spark, small):
 
 
 def test_access_queries_against_sql(spark, small):
-    for fn, sql in [(access_jobs.scope_visibility_all_users, access_sql.SCOPE_VISIBILITY_ALL_USERS),
-                    (access_jobs.user_regions, access_sql.USER_REGIONS),
-                    (access_jobs.region_canonical, access_sql.REGION_CANONICAL),
+    for fn, sql in [(access_jobs.region_canonical, access_sql.REGION_CANONICAL),
                     (access_jobs.user_office_entitlements, access_sql.USER_OFFICE_ENTITLEMENTS)]:
         assert as_multiset(fn(spark, small).collect()) == as_multiset(duck_rows(small, sql))

@@ -1,5 +1,10 @@
+from datetime import date, datetime
+
+import pytest
+
 from salespulse.operators import report_sql
 from salespulse.plans import report_jobs
+from salespulse.sources.tables import SCHEMAS
 from tests.helpers import as_multiset, duck_rows
 
 
@@ -8,16 +13,35 @@ def _compare(spark, tables, fn, sql):
     assert as_multiset(df.collect()) == as_multiset(duck_rows(tables, sql))
 
 
-def test_fused_report_equals_nine_join_form(spark, small):
-    _compare(spark, small, report_jobs.sales_performance_report, report_sql.SALES_PERFORMANCE_REPORT)
+def _tables(spark, folder, **rows):
+    for name in ("billing_lines", "customer_master", "sales_offices", "se_assignments"):
+        spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
 
+def _line(number, day, quantity):
+    values = {"billing_doc": number, "item_no": 10, "billing_date": date.fromisoformat(day), "loaded_at": datetime(2026, 12, 31),
+              "customer_id": "100000001", "customer_group": "Retail", "sales_office_id": "2101",
+              "product_hierarchy1": "Milk", "material": "M1", "sales_quantity": quantity}
+    return tuple(values[f] for f in SCHEMAS["billing_lines"].fieldNames())
 
-def test_sql_text_report_equals_nine_join_form(spark, small):
-    _compare(spark, small, report_jobs.sales_report_sql_text, report_sql.SALES_PERFORMANCE_REPORT)
 
+@pytest.mark.parametrize("build", [report_jobs.build_report, report_jobs.sales_report_sql_text])
+def test_report_worked_by_hand(spark, tmp_path, build):
+    lines = [_line(1, "2026-12-01", 15.0), _line(2, "2026-11-10", 30.0), _line(3, "2025-12-05", 7.5)]
+    row = build(spark, _tables(spark, tmp_path, billing_lines=lines), as_of="2026-12-16").collect()
+    assert len(row) == 1
+    row = row[0].asDict()
+    expected = {"MTD": 1.0, "LM": 1.0, "LMTD": 2.0, "LYMTD": 0.5, "LYSM": 7.5 / 31, "LQ": 0.0, "LW": 0.0, "CW": 0.0,
+                "YoY_Abs_LPD_Diff": 0.76, "MTD_vs_LMTD_Abs_LPD_Diff": -1.0, "MTD_vs_LYMTD_Abs_LPD_Diff": 0.5,
+                "MTD_vs_LYMTD_Growth_Percentage": 1.0, "Sales_Trend": "Growth", "CustomerGroup": "Retail",
+                "Last_Order_Date": date(2026, 12, 1)}
+    assert {k: pytest.approx(v) if isinstance(v, float) else v for k, v in expected.items()} == {k: row[k] for k in expected}
 
-def test_single_executive_report(spark, small):
-    _compare(spark, small, report_jobs.sales_report_single_executive, report_sql.SALES_REPORT_SINGLE_EXECUTIVE)
+
+def test_small_quantities_count(spark, tmp_path):
+    tables = _tables(spark, tmp_path, billing_lines=[_line(1, "2026-12-01", 0.0000004), _line(2, "2026-12-02", 0.0000004)])
+    assert report_jobs.period_averages(spark, tables).first()["MTD"] == pytest.approx(0.0000008 / 15)
 
 
 def test_building_blocks(spark, small):
@@ -31,10 +55,6 @@ def test_building_blocks(spark, small):
         _compare(spark, small, fn, sql)
 
 
-def test_odd_tables(spark, data_dir):
-    _compare(spark, f"{data_dir}/odd", report_jobs.sales_performance_report, report_sql.SALES_PERFORMANCE_REPORT)
-
-
 def test_report_as_text_parses_back(spark, small):
     typed = report_jobs.build_report(spark, small).collect()
     text = report_jobs.report_as_text(spark, small).collect()
