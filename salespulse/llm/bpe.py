@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salespulse.llm.tables import give_back, in_small_batches
 from salespulse.llm.words import string_buffers
 
 #: Runs without white space are encoded in parts of at most this many symbols.
 LEAF = 2048
 #: Words that a Python worker remembers: the first ones for good, as frequent words come early, and as many
 #: later ones until it starts afresh with those.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class Encoded(NamedTuple):
@@ -134,7 +135,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Every executor must be able to read ``tokenizer_path``, the file of a tokenizer that separates words at
     white space and has no decoder, so that tokens are decoded with a space between them.
     """
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (in_small_batches(docs).select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInArrow(_encoder(tokenizer_path), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary, decoded string"))
 
 
@@ -153,5 +154,6 @@ def _encoder(path: str):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(begin, end - begin), pa.array([len(i) // 4 for i in ids], pa.int64()),
                      pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+        give_back()
 
     return encode

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from salespulse.llm.tables import in_small_batches
 from salespulse.llm.words import SLICE_BYTES, string_buffers
 
 UNDETERMINED = "und"
@@ -63,7 +64,7 @@ class Model(NamedTuple):
 def fit(labelled: DataFrame, per_language: int = 400, families: Mapping[str, str] = FAMILIES) -> Model | None:
     """Learns from ``labelled(doc_id, text, lang)``: about ``per_language`` texts of each language, drawn by a hash of
     doc_id. Rows without a text or a language are left out. None if there is nothing to learn from."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    labelled = in_small_batches(labelled).where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row for each language
     if not counts:
         return None

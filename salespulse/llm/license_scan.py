@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salespulse.llm import words as W
 from salespulse.llm.license_notices import NOTICES
+from salespulse.llm.tables import in_small_batches
 
 
 class Template(NamedTuple):
@@ -117,5 +118,5 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, shingle_
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array([begin + r for r in row])), pa.array(name), pa.array(first, pa.int64()), pa.array(share)],
                                                      ["doc_id", "notice", "first_word", "containment"])
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+    return in_small_batches(docs).select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, notice string, first_word long, containment double")

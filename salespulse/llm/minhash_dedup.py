@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salespulse.llm import words as W
 from salespulse.llm.components import connected_components, local_stars
-from salespulse.llm.tables import runs, saved
+from salespulse.llm.tables import give_back, in_small_batches, runs, saved, typed
 
 #: Documents that are compared with one another in one block, at most about this many.
 BLOCK = 1024
@@ -56,12 +56,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     document each time; rows with a null doc_id are returned unlinked.
     """
     bands, rows = band_plan(percent / 100)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = typed(in_small_batches(docs), doc_id="bigint", text="string")
     signed = saved(docs.mapInArrow(_signer(shingle_words, bands, rows),
                                    "doc_id long, n_shingles long, set_key long, bands array<long>"))
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc"))
     one = signed.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    member = one.select("doc_id", F.explode("bands").alias("bucket")).distinct()
+    # dealt out anew, as each row becomes as many as there are bands
+    one = one.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    member = one.select("doc_id", F.explode("bands").alias("bucket"))
     shared = (member.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
               .where("size > 1"))
     member = saved(member.join(shared, "bucket"))
@@ -120,6 +122,7 @@ def _signer(n: int, bands: int, rows: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(np.concatenate(count)), pa.array(np.concatenate(key).view(np.int64)), lists],
                     ["doc_id", "n_shingles", "set_key", "bands"])
+        give_back()
 
     return sign
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm import words as W
-from salespulse.llm.tables import runs, typed
+from salespulse.llm.tables import in_small_batches, runs, typed
 
 #: Hashes that a task gathers before it sends them on by bucket.
 PACK = 1 << 21
@@ -36,7 +36,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     block = length // 2
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = typed(docs, doc_id="bigint", text="string")
+    docs = typed(in_small_batches(docs), doc_id="bigint", text="string")
     known = docs.where("doc_id IS NOT NULL")
 
     anchored = (known.mapInArrow(_block_packer(block, buckets), _PACKED).repartition("bucket")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """The same DataFrame, after the session's Arrow batches were limited to ``rows`` rows. Texts are long; the usual
+    batches of 10,000 would take hundreds of MB in each task. The limit stays for the session."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df
+
+
+def give_back() -> None:
+    """Returns memory that a task has freed to the system, as its Python worker lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def typed(df: DataFrame, **types: str) -> DataFrame:
     """The named columns, cast where they have another type. Columns that need no cast stay as they are, so that
     Spark can shuffle a table once for several joins."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is worked on in slices of about this many bytes, so that temporaries stay in the CPU cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -34,7 +34,7 @@ def _power(base: str, n: int, inverse: bool = False) -> np.ndarray:
     have = _powers.get((base, inverse))
     if have is None or len(have) < n:
         value = pow(_BASES[base], -1 if inverse else 1, 2**64)
-        steps = np.full(max(n, 2 * SLICE_BYTES), value, dtype=np.uint64)
+        steps = np.full(max(n, SLICE_BYTES + 2 if base == "byte" else SLICE_BYTES // 4), value, dtype=np.uint64)
         steps[0] = 1
         have = _powers[base, inverse] = np.cumprod(steps, dtype=np.uint64)
     return have[:n]
