@@ -6,7 +6,7 @@ one row per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespulse.functions.text import clean_email
@@ -14,7 +14,9 @@ from salespulse.functions.timefmt import business_day, day_start, parse_utc
 
 LOG_LIMIT = 10_000
 BUSINESS_DAY_HOUR = 9
-TAB_SWITCH = "Tab Switch"
+TAB_SWITCH, SIGN_IN = "Tab Switch", "Login"
+SESSION_ENDS = ("Session End", "Logout")
+SESSION_GAP_S = 12 * 3600
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -70,3 +72,34 @@ def tab_usage_by_role(log: DataFrame) -> DataFrame:
         .groupBy("role", F.trim(F.col("details")).alias("tab"))
         .agg(F.count(F.lit(1)).alias("switches"), F.countDistinct(clean_email(F.col("email"))).alias("users"))
     )
+
+
+def portal_sessions(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Visits rebuilt from typed events (one per id), in order of time and id per e-mail. A sign-in, a closed session
+    before, or a quiet gap of more than ``gap_s`` seconds starts a new one.
+
+    A busy account is split into time buckets as long as the gap: the event before lies in the same bucket or the one
+    before it, or the gap is over. Sessions that began in an earlier bucket are found from one row per bucket."""
+    at = F.struct("logged_at", "id")
+    rows = events.select("id", "email", "logged_at", "action").withColumn("_b", F.floor(F.unix_seconds("logged_at") / gap_s))
+    event = F.struct("logged_at", "id", "action")
+    before = rows.groupBy("email", (F.col("_b") + 1).alias("_b")).agg(F.max(event).alias("_before"))
+    in_bucket = Window.partitionBy("email", "_b").orderBy("logged_at", "id")
+    last = F.coalesce(F.lag(event).over(in_bucket), F.col("_before"))
+    rows = rows.join(before, ["email", "_b"], "left").withColumn("_last", last)
+    starts = (F.col("_last").isNull() | (F.col("action") == SIGN_IN) | F.col("_last.action").isin(*SESSION_ENDS)
+              | (F.unix_micros("logged_at") - F.unix_micros("_last.logged_at") > gap_s * 1_000_000))
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_start", F.when(starts, at)).withColumn("_start", F.max("_start").over(so_far))
+    earlier = Window.partitionBy("email").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("email", "_b").agg(F.max("_start").alias("_open"))
+               .select("email", "_b", F.max("_open").over(earlier).alias("_open")))
+    return (
+        rows.join(carried, ["email", "_b"], "left").groupBy("email", F.coalesce("_start", "_open").alias("first"))
+        .agg(F.max(event).alias("last"), F.count(F.lit(1)).alias("events"),
+             F.count(F.when(F.col("action") == TAB_SWITCH, True)).alias("tab_switches"))
+        .select(F.col("first.id").alias("first_id"), "email", F.col("first.logged_at").alias("started_at"),
+                F.col("last.logged_at").alias("ended_at"),
+                (F.unix_seconds("last.logged_at") - F.unix_seconds("first.logged_at")).alias("seconds"),
+                "events", "tab_switches", F.col("last.action").isin(*SESSION_ENDS).alias("closed"))
+    )

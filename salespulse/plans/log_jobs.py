@@ -145,3 +145,8 @@ def usage_by_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tab_usage_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.tab_usage_by_role(_log(spark, tables_dir))
+
+
+def portal_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits to the portal: when each user came, how long they stayed and how many tabs they opened."""
+    return activity.portal_sessions(activity.typed_log(_log(spark, tables_dir))[0])

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.functions.calendar import parse_date, report_periods
-from salespulse.operators import dims, report, rollups, sales
+from salespulse.functions.calendar import parse_date, period_table, report_periods
+from salespulse.operators import dims, reconcile, report, rollups, sales
 from salespulse.plans.snapshots import read_partition, write_partition
 from salespulse.session import job_dir
 from salespulse.sources.tables import read_table
 
 REPORT_INPUTS = ("billing_lines", "customer_master", "sales_offices", "se_assignments")
+PREVIOUS_AS_OF = date(2026, 12, 9)
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -147,6 +148,26 @@ def trend_mix_by_region(spark: SparkSession, tables_dir: str, as_of: date | str
     return rollups.trend_mix_by_region(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "sales_offices"))
 
 
+def calendar_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison periods of the report for every billing day."""
+    lines = read_table(spark, tables_dir, "billing_lines")
+    return period_table(lines.select(F.col("billing_date").alias("as_of")).distinct())
+
+
+def billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.billing_reconciliation(read_table(spark, tables_dir, "billing_lines"))
+
+
+def master_data_gaps(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:
+    _, customers, offices, executives = _inputs(spark, tables_dir)
+    return reconcile.master_data_gaps(active_report_keys(spark, tables_dir, as_of), customers, offices, executives)
+
+
+def report_changes(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
+                   previous: date | str = PREVIOUS_AS_OF) -> DataFrame:
+    return reconcile.report_changes(_base(spark, tables_dir), parse_date(as_of), parse_date(previous))
+
+
 def report_sql_text() -> str:
     """The report as one parameterised Spark SQL text (see ``sales_report.sql``)."""
     from importlib import resources
