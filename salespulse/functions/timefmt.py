@@ -7,7 +7,7 @@ null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,3 +43,15 @@ def as_utc(value: datetime | str) -> datetime:
     if isinstance(value, str):
         value = datetime.fromisoformat(value)
     return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value
+
+
+def displayed_time(value: datetime | str) -> str:
+    """A UTC time as the portal shows it: '16 Dec, 09:05 AM'."""
+    return as_utc(value).strftime("%d %b, %I:%M %p")
+
+
+def next_refresh(loaded_at: datetime | str, hour: int = 9) -> datetime:
+    """The first ``hour``:00 UTC after ``loaded_at``."""
+    loaded = as_utc(loaded_at)
+    today = loaded.replace(hour=hour, minute=0, second=0, microsecond=0)
+    return today if loaded < today else today + timedelta(days=1)

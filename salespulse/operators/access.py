@@ -63,7 +63,7 @@ def scope_filter(report: DataFrame, scope_type: str | None, scope_value) -> Data
     if scope_type in (None, "", SCOPE_ALL):
         return report
     if scope_type == SCOPE_OFFICES:
-        codes = sorted({c.replace(".0", "").strip() for c in (scope_value or []) if c is not None})
+        codes = sorted({c.replace(".0", "").strip(" ") for c in (scope_value or []) if c is not None})
         if not codes:
             return report.limit(0)
         return report.where(norm_office(F.col("SO")).isin(*codes))
@@ -75,7 +75,7 @@ def filter_by_column(report: DataFrame, column: str, value) -> DataFrame:
     or a column not in the report gives no rows."""
     if value is None or column not in report.columns:
         return report.limit(0)
-    return report.where(F.trim(F.col(column).cast("string")) == F.lit(str(value).strip()))
+    return report.where(F.trim(F.col(column).cast("string")) == F.lit(str(value).strip(" ")))
 
 
 def scope_of_user(spark: SparkSession, users: DataFrame, email: str):

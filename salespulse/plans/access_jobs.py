@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salespulse.functions.text import norm_office
-from salespulse.operators import access, sales, users
+from salespulse.functions.timefmt import displayed_time, next_refresh
+from salespulse.operators import access, export, sales, users
 from salespulse.operators.report import REPORT_COLUMNS, REPORT_KEY
 from salespulse.plans.report_jobs import build_report
-from salespulse.session import job_dir
+from salespulse.session import fresh_dir
 from salespulse.sources.tables import read_table
 
+EXPORT_LOADED_AT = "2026-12-16 09:05:00"
+
 
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "portal_users")
@@ -51,48 +53,35 @@ def scope_visibility_all_users(spark: SparkSession, tables_dir: str,
     return access.scope_visibility(build_report(spark, tables_dir, as_of), _users(spark, tables_dir))
 
 
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("columns", T.ArrayType(T.StringType())),
-    T.StructField("total_rows", T.LongType()), T.StructField("visible_rows", T.LongType()),
-    T.StructField("all_rows", T.BooleanType()), T.StructField("offices", T.ArrayType(T.StringType())),
-    T.StructField("filter_column", T.StringType()), T.StructField("filter_value", T.StringType()),
-    T.StructField("rows_path", T.StringType()),
-])
+def write_export(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
+                 loaded_at: datetime | str = EXPORT_LOADED_AT, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the report's export for every active user as JSON, and read it back: (documents, data rows by part); see
+    :mod:`salespulse.operators.export`. Each run writes a folder of its own below ``out_dir``."""
+    out = f"{out_dir.rstrip('/')}/export-{uuid.uuid4().hex}" if out_dir else fresh_dir(spark, "report_export")
+    portal = _users(spark, tables_dir)
+    scopes = portal.where((F.col("is_active") == 1) & F.col("scope_type").isin(*REPORT_COLUMNS)).select("scope_type").distinct()
+    columns = sorted(r.scope_type for r in scopes.collect() if r.scope_type != access.SCOPE_OFFICES)  # at most the report's columns
+    built = export.report_parts(build_report(spark, tables_dir, as_of), columns)
+    # rows of a part lie together; a part of any size may be split over tasks
+    built.hint("rebalance", "kind", "key").sortWithinPartitions("kind", "key").write.option("ignoreNullFields", False).json(f"{out}/parts")
+    parts = spark.read.schema(export.PART_SCHEMA).json(f"{out}/parts")
+    total = parts.where(F.col("kind") == access.SCOPE_OFFICES).count()
+    docs = export.documents(portal, total, displayed_time(loaded_at), displayed_time(next_refresh(loaded_at)))
+    docs.write.json(f"{out}/documents")
+    return spark.read.schema(export.DOCUMENT_SCHEMA).json(f"{out}/documents"), parts
 
 
 def scoped_report_export(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
-    """Export the report for every active user.
-
-    Data rows are written once, as JSON partitioned by normalised office (``rows/office=<code>``);
-    each active user gets one JSON document (``documents``) with the column titles in report order,
-    the total and visible row counts, and what makes up the view: all rows, a list of office parts,
-    or a column filter. Rows are never copied per user, so a user who sees everything costs one
-    document line, not a copy of the report.
-    """
-    out = out_dir or job_dir(spark, "report_export", tables_dir)
-    report = build_report(spark, tables_dir, as_of).cache()
-    portal = _users(spark, tables_dir)
-    (report.withColumn("office", norm_office(F.col("SO")))
-     .write.mode("overwrite").partitionBy("office").json(f"{out}/rows"))
-    counts = access.scope_visibility(report, portal)
-    offices = access.office_entitlements(portal).groupBy("email").agg(F.array_sort(F.collect_set("office")).alias("offices"))
-    t = F.col("scope_type")
-    sees_all = t.isNull() | t.isin(access.SCOPE_ALL, "")
-    by_column = ~sees_all & (t != F.lit(access.SCOPE_OFFICES))
-    docs = (
-        counts.join(offices, "email", "left")
-        .join(portal.select("email", "scope_value"), "email", "left")
-        .select("email", F.array(*[F.lit(c) for c in REPORT_COLUMNS]).alias("columns"), "total_rows", "visible_rows",
-                sees_all.alias("all_rows"),
-                F.when(t == F.lit(access.SCOPE_OFFICES), F.coalesce("offices", F.array().cast("array<string>"))).alias("offices"),
-                F.when(by_column, t).alias("filter_column"),
-                F.when(by_column, F.trim("scope_value")).alias("filter_value"),
-                F.lit(f"{out}/rows").alias("rows_path"))
-    )
-    docs.write.mode("overwrite").json(f"{out}/documents")
-    report.unpersist()
-    return spark.read.schema(DOCUMENT_SCHEMA).json(f"{out}/documents").select("email", "total_rows", "visible_rows")
+    """Export the report for every active user and count the rows that each document shows."""
+    held = export.document_summary(*write_export(spark, tables_dir, as_of, out_dir=out_dir))
+    return held.groupBy("email", "total_rows").agg(F.sum("part_rows").alias("visible_rows"))
+
+
+def report_export_documents(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
+                            loaded_at: datetime | str = EXPORT_LOADED_AT, out_dir: str | None = None) -> DataFrame:
+    """Export the report for every active user and show what each document holds per sales office."""
+    return export.document_summary(*write_export(spark, tables_dir, as_of, loaded_at, out_dir))
 
 
 def region_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:

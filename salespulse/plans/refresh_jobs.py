@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salespulse.functions.calendar import add_months, parse_date
-from salespulse.functions.timefmt import as_utc
+from salespulse.functions.timefmt import as_utc, utc_literal
 from salespulse.operators import daily, report, sales
 from salespulse.plans.report_jobs import _inputs, build_report
 from salespulse.plans.snapshots import has_partition, read_partition, read_partitions, write_partition, write_partitions
@@ -22,6 +22,7 @@ from salespulse.sources.tables import SCHEMAS, read_table, with_field
 BUSINESS_DAY_HOUR = 9
 SNAPSHOT_NOW = "2026-12-16 10:00:00"
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 12, 1), date(2026, 12, 16)
+FIRST_LOAD, REBUILD_DAYS = "2026-12-17 00:00:00", (date(2026, 12, 5), date(2026, 12, 10))
 
 SNAPSHOT_COLUMNS = ("snapshot_day", "SO", "CustomerID", "Product", "SE_EmpID", "SE_Name", "SE_Mobile", "MTD",
                     "LYMTD", "Sales_Trend")
@@ -63,18 +64,20 @@ def _runs(days: list[date]) -> list[tuple[date, date]]:
 
 def report_backfill_range(spark: SparkSession, tables_dir: str, first_day: date | str = BACKFILL_FIRST,
                           last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None,
-                          rebuild: tuple[date, ...] = ()) -> DataFrame:
+                          rebuild: tuple[date, ...] = (), loaded_before: datetime | str | None = None) -> DataFrame:
     """Rebuild one report snapshot partition per day in [first_day, last_day].
 
     The base rows are first reduced to a daily rollup, stored for this run (read once per run instead of
     once per day). Days whose partition is already complete are skipped, so a restarted run resumes
     where it stopped; days in ``rebuild`` are built again from the lines as they are now. Each run of
     consecutive days is built by one plan (:func:`~salespulse.operators.report.report_range`), and
-    each day replaces only its own partition.
+    each day replaces only its own partition. ``loaded_before`` leaves out lines loaded at that time or later.
     """
     first, last = parse_date(first_day), parse_date(last_day)
     root = snapshot_root or job_dir(spark, "report_backfill", tables_dir)
     lines, customers, offices, executives = _inputs(spark, tables_dir)
+    if loaded_before is not None:
+        lines = lines.where(F.col("loaded_at") < utc_literal(loaded_before))
     base = sales.daily_rollup(sales.base_sales(lines))
     schema = report.report_from_base(base, customers, offices, executives, first).schema
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -89,6 +92,18 @@ def report_backfill_range(spark: SparkSession, tables_dir: str, first_day: date
     return read_partitions(spark, root, schema, "as_of", T.DateType(), days).select(*BACKFILL_COLUMNS)
 
 
+def report_days_rebuild(spark: SparkSession, tables_dir: str, rebuild_days: tuple[date, ...] = REBUILD_DAYS,
+                        first_load: datetime | str = FIRST_LOAD, first_day: date | str = BACKFILL_FIRST,
+                        last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None) -> DataFrame:
+    """Store a report per day from the lines known at ``first_load``, then build ``rebuild_days`` again from all lines.
+    The other days keep their first build; ``rebuilt`` tells which is which. Without ``snapshot_root`` the reports are
+    stored anew; with it, complete days are kept."""
+    root = snapshot_root or fresh_dir(spark, "report_days_rebuild")
+    report_backfill_range(spark, tables_dir, first_day, last_day, root, loaded_before=first_load)
+    stored = report_backfill_range(spark, tables_dir, first_day, last_day, root, rebuild=rebuild_days)
+    return stored.withColumn("rebuilt", F.col("as_of").isin(*rebuild_days))
+
+
 AGGREGATE_SCHEMA = T.StructType([
     T.StructField("billing_date", T.DateType()),
     T.StructField("customer_id", T.StringType()), T.StructField("sales_office_id", T.StringType()),

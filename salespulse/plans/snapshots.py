@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.session import read_text, write_text
+from salespulse.session import list_names, read_text, write_text
 
 
 def _marker(root: str, column: str, value) -> str:
@@ -63,3 +63,25 @@ def read_partitions(spark: SparkSession, root: str, schema: T.StructType, column
 def read_partition(spark: SparkSession, root: str, schema: T.StructType, column: str,
                    column_type: T.DataType, value) -> DataFrame:
     return read_partitions(spark, root, schema, column, column_type, [value])
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values, as text, of the partitions that were written completely."""
+    prefix = f"{column}="
+    return sorted(unquote(n[len(prefix):]) for n in list_names(spark, f"{root.rstrip('/')}/_current") if n.startswith(prefix))
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Replace the whole table at ``root`` with ``df`` as a new build, and return the stored rows."""
+    path = f"{root.rstrip('/')}/build={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    write_text(df.sparkSession, f"{root.rstrip('/')}/_current/table", path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_whole_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that :func:`replace_table` stored last."""
+    path = read_text(spark, f"{root.rstrip('/')}/_current/table")
+    if path is None:
+        raise FileNotFoundError(f"no table was written at {root}")
+    return spark.read.parquet(path)

@@ -61,11 +61,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in the same run."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

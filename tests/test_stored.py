@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from salespulse.operators import roster, signin
 from salespulse.plans import refresh_jobs
 from salespulse.plans.snapshots import has_partition, read_partition, write_partition
+from tests.helpers import as_multiset
 
 
 def test_an_empty_build_replaces_the_old_one(spark, tmp_path):
@@ -43,3 +44,13 @@ def test_account_without_flag_is_known(spark):
     rows = spark.createDataFrame([(f"{c}@x.com",) for c in "abcd"], "email string")
     found = {r.email[0]: r.action for r in roster._against_users(rows, users, "skip").collect()}
     assert found == {"a": "reactivate", "b": "skip", "c": "reactivate", "d": "insert"}
+
+
+def test_late_lines_reach_only_rebuilt_days(spark, small, tmp_path):
+    first, last, early = date(2026, 12, 5), date(2026, 12, 6), "2026-12-01 00:00:00"
+    rows = refresh_jobs.report_days_rebuild(spark, small, (first,), early, first, last, str(tmp_path)).drop("rebuilt")
+    now = refresh_jobs.report_backfill_range(spark, small, first, last, f"{tmp_path}/now")
+    then = refresh_jobs.report_backfill_range(spark, small, first, last, f"{tmp_path}/then", loaded_before=early)
+    expected = now.where(F.col("as_of") == F.lit(first)).unionByName(then.where(F.col("as_of") == F.lit(last)))
+    assert as_multiset(rows.collect()) == as_multiset(expected.collect())
+    assert as_multiset(now.collect()) != as_multiset(then.collect())
