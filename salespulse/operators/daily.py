@@ -7,9 +7,15 @@ replaying a batch after a failure, gives the same table as one build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salespulse.functions.calendar import add_months
 from salespulse.operators.sales import quantity_units
 
 LINE_KEY = ("billing_doc", "item_no")
@@ -27,13 +33,10 @@ def daily_aggregate(distinct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
 
 
-def billing_month(c) -> F.Column:
-    return F.date_format(c, "yyyy-MM")
+def month_of(d: Column) -> Column:
+    return F.trunc(d, "MM")
 
 
-def write_months(agg: DataFrame, table: str) -> None:
-    """Replace the billing-month partitions present in ``agg``; other months are untouched. A month
-    holds the day rows of that month, so a batch rewrites only the months its lines touched."""
-    (agg.withColumn("billing_month", billing_month(F.col("billing_date")))
-     .repartition("billing_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("billing_month").parquet(table))
+def in_months(d: Column, months: Iterable[date]) -> Column:
+    """Whether the date ``d`` lies in one of ``months`` (first days), as ranges of literals that reach the scan."""
+    return reduce(or_, [(d >= F.lit(m)) & (d < F.lit(add_months(m, 1))) for m in months], F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from salespulse.functions.timefmt import as_utc
 from salespulse.operators import activity, signin
-from salespulse.plans.snapshots import read_partition, write_partition
+from salespulse.plans.snapshots import read_partition, replace_table, write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
@@ -110,14 +110,15 @@ def log_day(ts) -> F.Column:
 
 
 def append_new_events(spark: SparkSession, typed: DataFrame, table: str) -> None:
-    """Append typed log rows whose id is not yet in the log table (partitioned by UTC day, so the
-    anti-join only reads the days present in the batch)."""
+    """Append typed log rows whose id is not yet in the log table. The table is partitioned by UTC day, and only the days
+    of the new rows are read, named as literals."""
     rows = typed.withColumn("log_date", log_day(F.col("logged_at")))
     if path_exists(spark, table):
+        days = [r.log_date for r in rows.select("log_date").distinct().collect()]  # one value per day
         existing = spark.read.schema(with_field(LOG_TABLE_SCHEMA, "log_date", T.DateType())).parquet(table)
-        rows = rows.join(existing.select("log_date", "id"), ["log_date", "id"], "left_anti")
-    # Range partitioning on (day, id) keeps few files per day and splits a busy day over tasks.
-    rows.repartitionByRange("log_date", "id").write.mode("append").partitionBy("log_date").parquet(table)
+        rows = rows.join(existing.where(F.col("log_date").isin(days)).select("log_date", "id"), ["log_date", "id"], "left_anti")
+    # few files per day, and a busy day is split over tasks
+    rows.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(table)
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +132,7 @@ def activity_log_ingest(spark: SparkSession, tables_dir: str, table_root: str |
     root = table_root or job_dir(spark, "activity_log_table", tables_dir)
     good, bad = activity.typed_log(_log(spark, tables_dir))
     append_new_events(spark, good, f"{root}/log")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    replace_table(bad, f"{root}/quarantine")
     return read_log_table(spark, f"{root}/log")
 
 

@@ -4,20 +4,19 @@ and the warehouse extract into the lake."""
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.functions.calendar import add_months, parse_date
+from salespulse.functions.calendar import parse_date
 from salespulse.functions.timefmt import as_utc, utc_literal
 from salespulse.operators import daily, report, sales
 from salespulse.plans.report_jobs import _inputs, build_report
-from salespulse.plans.snapshots import has_partition, read_partition, read_partitions, write_partition, write_partitions
-from salespulse.session import fresh_dir, job_dir, path_exists, read_text, write_text
-from salespulse.sources.tables import SCHEMAS, read_table, with_field
+from salespulse.plans.snapshots import (has_partition, partition_values, read_partition, read_partitions, write_partition,
+                                        write_partitions)
+from salespulse.session import fresh_dir, job_dir, read_text, write_text
+from salespulse.sources.tables import SCHEMAS, read_table
 
 BUSINESS_DAY_HOUR = 9
 SNAPSHOT_NOW = "2026-12-16 10:00:00"
@@ -108,13 +107,23 @@ AGGREGATE_SCHEMA = T.StructType([
     T.StructField("billing_date", T.DateType()),
     T.StructField("customer_id", T.StringType()), T.StructField("sales_office_id", T.StringType()),
     T.StructField("product_hierarchy1", T.StringType()), T.StructField("quantity", T.DoubleType()),
-    T.StructField("line_count", T.LongType()), T.StructField("billing_month", T.StringType()),
+    T.StructField("line_count", T.LongType()),
 ])
 
 
+def write_daily_aggregate(aggregate: DataFrame, table: str, months: list[date]) -> None:
+    """Replace the given months of the stored aggregate; other months are untouched."""
+    write_partitions(aggregate.withColumn("billing_month", daily.month_of(F.col("billing_date"))), table, "billing_month", months)
+
+
 def read_daily_aggregate(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(AGGREGATE_SCHEMA).parquet(table).select(
-        "billing_date", "customer_id", "sales_office_id", "product_hierarchy1", "quantity", "line_count")
+    months = [date.fromisoformat(m) for m in partition_values(spark, table, "billing_month")]
+    return read_partitions(spark, table, AGGREGATE_SCHEMA, "billing_month", T.DateType(), months).drop("billing_month")
+
+
+def touched_months(lines: DataFrame) -> list[date]:
+    """First days of the billing months of ``lines``: as many values as there are months."""
+    return sorted(r.m for r in lines.select(daily.month_of(F.col("billing_date")).alias("m")).distinct().collect())
 
 
 def daily_sales_aggregate_upsert(spark: SparkSession, tables_dir: str, cutoff: datetime | str | None = None,
@@ -133,16 +142,12 @@ def daily_sales_aggregate_upsert(spark: SparkSession, tables_dir: str, cutoff: d
     loaded = lines.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(reached).cast("long")))
     last = read_text(spark, marker)
     new = loaded if last is None else loaded.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(last))))
-    months = sorted(r.m for r in new.select(F.trunc("billing_date", "MM").alias("m")).distinct().collect())  # one row a month
+    months = touched_months(new)
     if months:
-        in_months = [(F.col("billing_date") >= F.lit(m)) & (F.col("billing_date") < F.lit(add_months(m, 1))) for m in months]
-        touched = loaded.where(reduce(or_, in_months))  # ranges of literals reach the scan
-        daily.write_months(daily.daily_aggregate(daily.distinct_lines(touched)), table)
+        touched = loaded.where(daily.in_months(F.col("billing_date"), months))
+        write_daily_aggregate(daily.daily_aggregate(daily.distinct_lines(touched)), table, months)
     if reached is not None:
         write_text(spark, marker, str(reached))
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], AGGREGATE_SCHEMA).select(
-            "billing_date", "customer_id", "sales_office_id", "product_hierarchy1", "quantity", "line_count")
     return read_daily_aggregate(spark, table)
 
 
@@ -169,10 +174,15 @@ def jdbc_billing_lines(spark: SparkSession, url: str, table: str, first: date, l
 def land_billing_lines(source: DataFrame, lake_root: str) -> None:
     """Write billing lines into the lake partitioned by billing month, replacing only the months
     present in ``source``. Month partitions let report scans prune to the periods they need."""
-    (source.withColumn("billing_month", F.date_format("billing_date", "yyyy-MM"))
-     .repartition("billing_month", "customer_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("billing_month").parquet(lake_root))
+    months = touched_months(source)
+    write_partitions(source.withColumn("billing_month", daily.month_of(F.col("billing_date"))), lake_root, "billing_month", months)
+
+
+def read_landed_lines(spark: SparkSession, lake_root: str, months: list[date] | None = None) -> DataFrame:
+    """Landed billing lines of the given months (first days), of all months when None."""
+    held = [date.fromisoformat(m) for m in partition_values(spark, lake_root, "billing_month")]
+    wanted = held if months is None else [m for m in held if m in months]
+    return read_partitions(spark, lake_root, SCHEMAS["billing_lines"], "billing_month", T.DateType(), wanted).drop("billing_month")
 
 
 def warehouse_fact_extract(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -180,5 +190,4 @@ def warehouse_fact_extract(spark: SparkSession, tables_dir: str, lake_root: str
     table. With a JDBC source, pass ``jdbc_billing_lines(...)`` to :func:`land_billing_lines`."""
     root = lake_root or job_dir(spark, "billing_lines_lake", tables_dir)
     land_billing_lines(read_table(spark, tables_dir, "billing_lines"), root)
-    schema = with_field(SCHEMAS["billing_lines"], "billing_month", T.StringType())
-    return spark.read.schema(schema).parquet(root).drop("billing_month")
+    return read_landed_lines(spark, root)

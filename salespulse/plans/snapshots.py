@@ -23,9 +23,10 @@ def _marker(root: str, column: str, value) -> str:
 
 
 def write_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> None:
-    """Replace the partitions ``values`` of the table at ``root`` with the rows of ``df`` that hold them."""
+    """Replace the partitions ``values`` of the table at ``root`` with the rows of ``df`` that hold them.
+    Rows of a partition are written together, a large partition by several tasks."""
     build = uuid.uuid4().hex
-    df.write.partitionBy(column).parquet(f"{root.rstrip('/')}/build={build}")
+    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{root.rstrip('/')}/build={build}")
     for value in values:
         write_text(df.sparkSession, _marker(root, column, value), build)
 

@@ -7,24 +7,28 @@ partitions the batch touched and replace only those partitions. A batch replayed
 therefore leaves the same tables, and a restart from the checkpoint neither loses nor repeats rows.
 
 Sign-in attempts and reset requests arrive out of time order and none may be dropped for lateness,
-so a late event can change decisions already taken for its account. These streams keep the events
-they have seen (partitioned by a hash bucket of the account) and recompute the sequential rule for
-the buckets a batch touches, which keeps the final result exact.
+so a late event can change decisions already taken for its account. No account state is held between
+batches: events are stored by month, and a batch decides again only the runs of events (without a quiet gap as
+long as the rule's window) that its own events belong to. Months without such events are not read.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salespulse.functions.timefmt import parse_utc
 from salespulse.operators import activity, daily, signin
-from salespulse.plans.log_jobs import append_new_events, read_log_table
-from salespulse.plans.refresh_jobs import read_daily_aggregate
+from salespulse.operators.timeline import gap_sessions
+from salespulse.plans.log_jobs import append_new_events, log_day, read_log_table
+from salespulse.plans.refresh_jobs import read_daily_aggregate, touched_months, write_daily_aggregate
+from salespulse.plans.snapshots import write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, table_path, with_field
 
-ACCOUNT_BUCKETS = 16
 
 
 def file_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -49,8 +53,7 @@ def activity_log_ingest_stream(spark: SparkSession, tables_dir: str, root: str |
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = activity.typed_log(batch)
         append_new_events(batch.sparkSession, good, f"{root}/log")
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/quarantine"))
+        write_partition(bad, f"{root}/quarantine", "batch_id", batch_id)
 
     run_until_caught_up(file_stream(spark, tables_dir, "activity_log"), apply_batch, f"{root}/_checkpoint")
     return read_log_table(spark, f"{root}/log")
@@ -60,57 +63,83 @@ def daily_sales_aggregate_stream(spark: SparkSession, tables_dir: str, root: str
     """Keep the daily aggregate current from a stream of billing lines, late lines included."""
     root = root or job_dir(spark, "daily_sales_aggregate_stream", tables_dir)
     store, table = f"{root}/lines", f"{root}/daily"
-    line_schema = with_field(SCHEMAS["billing_lines"], "billing_month", T.StringType())
+    line_schema = with_field(SCHEMAS["billing_lines"], "billing_month", T.DateType())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = daily.distinct_lines(batch).withColumn("billing_month", daily.billing_month(F.col("billing_date")))
+        months = touched_months(batch)
+        lines = daily.distinct_lines(batch).withColumn("billing_month", daily.month_of(F.col("billing_date")))
         if path_exists(session, store):
-            seen = session.read.schema(line_schema).parquet(store).select("billing_month", *daily.LINE_KEY)
-            lines = lines.join(seen, ["billing_month", *daily.LINE_KEY], "left_anti")
-        lines.write.mode("append").partitionBy("billing_month").parquet(store)
-        months = batch.select(daily.billing_month(F.col("billing_date")).alias("billing_month")).distinct()
-        touched = session.read.schema(line_schema).parquet(store).join(months, "billing_month", "left_semi")
-        daily.write_months(daily.daily_aggregate(touched.drop("billing_month")), table)
+            seen = session.read.schema(line_schema).parquet(store).where(F.col("billing_month").isin(months))
+            lines = lines.join(seen.select(*daily.LINE_KEY), list(daily.LINE_KEY), "left_anti")
+        lines.hint("rebalance", "billing_month").write.mode("append").partitionBy("billing_month").parquet(store)
+        touched = session.read.schema(line_schema).parquet(store).where(F.col("billing_month").isin(months))
+        write_daily_aggregate(daily.daily_aggregate(touched), table, months)
 
     run_until_caught_up(file_stream(spark, tables_dir, "billing_lines"), apply_batch, f"{root}/_checkpoint")
     return read_daily_aggregate(spark, table)
 
 
-def _bucket(email) -> F.Column:
-    return F.pmod(F.xxhash64(email), F.lit(ACCOUNT_BUCKETS)).cast("int")
+def _month(ts) -> F.Column:
+    return daily.month_of(log_day(ts))
+
+
+def _touched_runs(store: DataFrame, fresh: DataFrame, months: set[date], gap_s: int) -> tuple[DataFrame, DataFrame]:
+    """Stored events of the runs that ``fresh`` events belong to: events of one account without a quiet gap of more than
+    ``gap_s`` seconds. Starts with the months of the fresh events and reads a further month while a run may go on there.
+    Also returns the cached rows that the events come from, to be released after use."""
+    around = set(months)
+    ids = fresh.select("id", F.lit(True).alias("_fresh"))
+    while True:
+        history = store.where(F.col("event_month").isin(sorted(around))).join(fresh.select("email").distinct(), "email", "left_semi")
+        runs = gap_sessions(history.persist(), "email", "sec", gap_s, "run").persist()
+        touched = (runs.join(ids, "id", "left").groupBy("email", "run")
+                   .agg(F.max("_fresh").alias("_fresh"), F.min("sec").alias("lo"), F.max("sec").alias("hi")).where("_fresh"))
+        reach = F.array(*[_month(F.timestamp_seconds(c)) for c in (F.col("lo") - gap_s, F.col("hi") + gap_s)])
+        beyond = touched.select(F.explode(reach).alias("month")).where(~F.col("month").isin(sorted(around))).distinct().collect()
+        history.unpersist()
+        if not beyond:
+            return runs.join(touched, ["email", "run"], "left_semi").drop("run"), runs
+        runs.unpersist()
+        around |= {r.month for r in beyond}
 
 
-def _bucketed_replay(spark: SparkSession, tables_dir: str, table: str, root: str, decide) -> DataFrame:
-    store, results = f"{root}/events", f"{root}/results"
-    schema = with_field(SCHEMAS[table], "bucket", T.IntegerType())
+def _replayed(spark: SparkSession, tables_dir: str, table: str, time_column: str, root: str, gap_s: int, decide) -> DataFrame:
+    """Feed a stream of events to the sequential rule ``decide``; each event's latest decision counts."""
+    store, results = f"{root}/events", f"{root}/decisions"
+    schema = with_field(with_field(SCHEMAS[table], "sec", T.LongType()), "event_month", T.DateType())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        events = batch.dropDuplicates(["id"]).withColumn("bucket", _bucket(F.col("email")))
+        at = parse_utc(F.col(time_column))
+        events = batch.dropDuplicates(["id"]).withColumns({"sec": F.unix_seconds(at), "event_month": _month(at)}).persist()
+        months = {r.event_month for r in events.select("event_month").distinct().collect()} - {None}  # one value per month
+        new = events
         if path_exists(session, store):
-            seen = session.read.schema(schema).parquet(store).select("bucket", "id")
-            events = events.join(seen, ["bucket", "id"], "left_anti")
-        events.write.mode("append").partitionBy("bucket").parquet(store)
-        buckets = batch.select(_bucket(F.col("email")).alias("bucket")).distinct()
-        history = session.read.schema(schema).parquet(store).join(buckets, "bucket", "left_semi")
-        decided = decide(history.drop("bucket")).withColumn("bucket", _bucket(F.col("email")))
-        (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(results))
+            near = F.col("event_month").isNull() | F.col("event_month").isin(sorted(months))
+            new = events.join(session.read.schema(schema).parquet(store).where(near).select("id"), "id", "left_anti")
+        new.hint("rebalance", "event_month").write.mode("append").partitionBy("event_month").parquet(store)
+        timed = events.where(F.col("sec").isNotNull())
+        runs, cached = _touched_runs(session.read.schema(schema).parquet(store), timed, months, gap_s)
+        untimed = events.where(F.col("sec").isNull())  # decided on their own
+        affected = runs.unionByName(untimed).select(*SCHEMAS[table].fieldNames()).persist()
+        decide(affected).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(results)
+        for rows in (affected, cached, events):
+            rows.unpersist()
 
     run_until_caught_up(file_stream(spark, tables_dir, table), apply_batch, f"{root}/_checkpoint")
-    return spark.read.parquet(results).drop("bucket")
+    decisions = spark.read.parquet(results)
+    columns = [c for c in decisions.columns if c != "batch_id"]
+    return decisions.groupBy("id").agg(F.max_by(F.struct(*columns), "batch_id").alias("d")).select("d.*")
 
 
 def login_lockout_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Sign-in attempts as a stream, each marked blocked or recorded by the exact replay rule."""
     root = root or job_dir(spark, "login_lockout_stream", tables_dir)
-    return _bucketed_replay(spark, tables_dir, "login_attempts", root, signin.lockout_replay).select(
-        "id", "email", "blocked", "recorded_failures")
+    return _replayed(spark, tables_dir, "login_attempts", "attempted_at", root, signin.LOCKOUT_WINDOW_S, signin.lockout_replay)
 
 
 def reset_throttle_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Reset requests as a stream, each granted or refused by the throttle rule."""
     root = root or job_dir(spark, "reset_throttle_stream", tables_dir)
-    return _bucketed_replay(spark, tables_dir, "reset_tokens", root, signin.reset_throttle).select(
-        "id", "email", "created_at", "granted")
+    return _replayed(spark, tables_dir, "reset_tokens", "created_at", root, signin.THROTTLE_INTERVAL_S, signin.reset_throttle)

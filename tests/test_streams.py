@@ -1,9 +1,12 @@
 """Streams end where their batch twins end, and a restart from the checkpoint changes nothing."""
 
+import pytest
+
 from salespulse.operators import log_sql
 from salespulse.plans import log_jobs
 from salespulse.session import fresh_dir
 from salespulse.streaming import jobs
+from salespulse.sources.tables import SCHEMAS, read_table
 from tests.helpers import as_multiset, duck_rows
 
 
@@ -28,3 +31,35 @@ def test_upsert_in_steps_equals_one_build(spark, small):
     for cutoff in ("2024-01-01 00:00:00", "2025-06-01 00:00:00", None):
         out = refresh_jobs.daily_sales_aggregate_upsert(spark, small, cutoff, table_root=root)
     assert as_multiset(out.collect()) == as_multiset(duck_rows(small, log_sql.DAILY_SALES_AGGREGATE))
+
+
+@pytest.mark.parametrize("table, stream, batch", [
+    ("login_attempts", jobs.login_lockout_stream, log_jobs.lockout_replay_raw),
+    ("reset_tokens", jobs.reset_throttle_stream, log_jobs.reset_request_throttle)])
+def test_late_deliveries_change_earlier_decisions(spark, small, tmp_path, table, stream, batch):
+    events, tables, root = read_table(spark, small, table), str(tmp_path), fresh_dir(spark, "test_late")
+    for turn in (2, 0, 1):  # each delivery holds events from the whole time span
+        events.where(f"id % 3 = {turn}").coalesce(1).write.mode("append").parquet(f"{tables}/{table}.parquet")
+        if turn != 0:
+            got = stream(spark, tables, root)
+    assert as_multiset(got.collect()) == as_multiset(batch(spark, small).collect())
+
+
+def test_runs_over_midnight_and_unreadable_times(spark, tmp_path):
+    # made-up sign-in attempts: a run of failures over three days, delivered from its middle outwards
+    def attempt(number, minute):
+        day, rest = divmod(minute, 1440)
+        return (number, "a@x.com", "1.1.1.1", f"2026-01-{day + 1:02d} {rest // 60:02d}:{rest % 60:02d}:00", 0)
+    attempts = [attempt(n, n * 14) for n in range(290)] + [(1000, "a@x.com", "1.1.1.1", "soon", 0)]
+    tables, root = str(tmp_path), fresh_dir(spark, "test_midnight")
+    for part in (attempts[100:180], attempts[180:], attempts[:100]):
+        frame = spark.createDataFrame(part, SCHEMAS["login_attempts"])
+        frame.coalesce(1).write.mode("append").parquet(f"{tables}/login_attempts.parquet")
+        got = jobs.login_lockout_stream(spark, tables, root)
+    assert as_multiset(got.collect()) == as_multiset(log_jobs.lockout_replay_raw(spark, tables).collect())
+
+
+def test_second_delivery_changes_nothing(spark, small):
+    root = fresh_dir(spark, "test_ingest")
+    first = log_jobs.activity_log_ingest(spark, small, root).count()
+    assert log_jobs.activity_log_ingest(spark, small, root).count() == first
