@@ -39,6 +39,18 @@ def test_report_worked_by_hand(spark, tmp_path, build):
     assert {k: pytest.approx(v) if isinstance(v, float) else v for k, v in expected.items()} == {k: row[k] for k in expected}
 
 
+def test_older_report_worked_by_hand(spark, tmp_path):
+    lines = [_line(1, "2026-11-10", 30.0), _line(2, "2026-12-15", 15.0), _line(3, "2026-12-16", 99.0)]
+    tables = _tables(spark, tmp_path / "a", billing_lines=lines)
+    rows = report_jobs.sales_report_last_month_anchor(spark, tables, as_of="2026-12-16").collect()
+    assert len(rows) == 1
+    expected = {"LM": 1.0, "LMTD": 2.0, "MTD": 1.0, "LYMTD": None, "LYSM": None, "YoY_Abs_LPD_Diff": None,
+                "MTD_vs_LMTD_Abs_LPD_Diff": -1.0, "Sales_Trend": "New Customer", "CustomerGroup": "Retail"}
+    assert {k: rows[0][k] for k in expected} == expected
+    only_new = _tables(spark, tmp_path / "b", billing_lines=lines[1:])  # nothing bought last month
+    assert report_jobs.sales_report_last_month_anchor(spark, only_new, as_of="2026-12-16").count() == 0
+
+
 def test_small_quantities_count(spark, tmp_path):
     tables = _tables(spark, tmp_path, billing_lines=[_line(1, "2026-12-01", 0.0000004), _line(2, "2026-12-02", 0.0000004)])
     assert report_jobs.period_averages(spark, tables).first()["MTD"] == pytest.approx(0.0000008 / 15)
