@@ -1,9 +1,10 @@
-"""Search of documents for licence notices: MinHash over overlapping windows proposes, exact containment decides."""
+"""Search of documents for licence notices. Short wordings are looked up whole; for longer passages, MinHash over
+overlapping windows proposes and exact containment decides."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,54 @@ class Template(NamedTuple):
     minima: np.ndarray
 
 
+class Phrases:
+    """Wordings that must occur whole, by their number of words. Places where one can start are found by its first two
+    words, or its only one."""
+
+    def __init__(self, wordings: Sequence[tuple[str, str]]):
+        self.names = list(dict.fromkeys(name for name, _ in wordings))
+        number = {name: i for i, name in enumerate(self.names)}
+        found: dict[int, dict[int, int]] = {}
+        starts: dict[int, set[int]] = {}
+        for begin, end, words in W.plain_slices(pa.array([text for _, text in wordings], pa.string())):
+            total = W.sums(words)
+            for i, (at, n) in enumerate(zip(words.first[:-1], words.count().tolist(), strict=True), begin):
+                if not n:
+                    raise ValueError(f"a wording without words: {wordings[i][0]}")
+                at = np.array([at])
+                found.setdefault(n, {}).setdefault(int(W.grams_at(total, at, n)[0]), number[wordings[i][0]])
+                starts.setdefault(min(n, 2), set()).add(int(W.grams_at(total, at, min(n, 2))[0]))
+        self.starts = {n: np.array(sorted(keys), np.uint64) for n, keys in starts.items()}
+        self.found = {n: (np.array(sorted(keys), np.uint64), np.array([keys[k] for k in sorted(keys)])) for n, keys in found.items()}
+
+    def scan(self, words: W.Words) -> Iterator[tuple[int, str, int, float]]:
+        """Text, name, first word and 1.0 for each place. A wording within a longer one doesn't count."""
+        total, places = W.sums(words), []
+        for lead, starts in self.starts.items():
+            at = np.arange(max(len(words.hash) - lead + 1, 0))
+            keys = W.grams_at(total, at, lead)
+            maybe = np.zeros(1 << 16, dtype=bool)
+            maybe[starts & np.uint64(0xFFFF)] = True
+            at = np.flatnonzero(maybe[keys & np.uint64(0xFFFF)])
+            at = at[np.isin(keys[at], starts)]
+            row = np.searchsorted(words.first, at, "right") - 1
+            for n, (known, name) in self.found.items():
+                if min(n, 2) != lead:
+                    continue
+                fits = at + n <= words.first[row + 1]
+                here, text = at[fits], row[fits]
+                keys_here = W.grams_at(total, here, n)
+                place = np.minimum(np.searchsorted(known, keys_here), len(known) - 1)
+                same = known[place] == keys_here
+                places += zip(here[same].tolist(), (-here[same] - n).tolist(), text[same].tolist(), name[place[same]].tolist(), strict=True)
+        reach, last = 0, (-1, -1)
+        for begin, end, row, name in sorted(places):
+            if -end > reach:
+                if (row, name) != last or begin > reach:
+                    yield row, self.names[name], begin - int(words.first[row]), 1.0
+                reach, last = -end, (row, name)
+
+
 class Scanner:
     """Templates in classes of similar size. Windows of a class are as long as its largest template and a
     quarter more, and start every quarter of that. So each notice lies whole in a window."""
@@ -29,12 +78,15 @@ class Scanner:
     def __init__(self, notices: Mapping[str, str], shingle_words: int, percent: int, miss: float):
         self.n, self.percent = shingle_words, percent
         names, texts = list(notices), pa.array([*notices.values()], pa.string())
+        if not names:
+            self.classes, self.rivals = {}, {}
+            return
         sets: list[np.ndarray] = []
         for begin, end, words in W.plain_slices(texts):
             grams, bounds = W.grams(words, shingle_words)
             sets += [np.unique(grams[bounds[i]: bounds[i + 1]]) for i in range(end - begin)]
-        if short := [name for name, s in zip(names, sets, strict=True) if not len(s)]:
-            raise ValueError(f"notices of fewer than {shingle_words} words: {', '.join(short)}")
+        self.rivals = {names[i]: {names[j] for j, other in enumerate(sets) if j != i and 100 * len(np.intersect1d(own, other)) >= percent * len(own)}
+                       for i, own in enumerate(sets)}
         classes: dict[int, list[int]] = {}
         for i, s in enumerate(sets):
             classes.setdefault(4 ** math.ceil(math.log(max(len(s), 4), 4)), []).append(i)
@@ -62,18 +114,24 @@ class Scanner:
                 near[:, t] |= window == template.minima[k]
         return near
 
-    def scan(self, grams: np.ndarray, bounds: np.ndarray):
-        """Text, template name, first gram and containment of each notice found among the texts' grams."""
+    def scan(self, grams: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, int, float]]:
+        """Text, template name, first gram and containment of each notice found among the texts' grams. Where the text
+        of one template holds enough of another, as with versions of a licence, the one with the larger containment counts."""
+        found = list(self._places(grams, bounds))
+        for row, name, first, last, share in found:
+            if not any(r == row and other in self.rivals[name] and more > share and begin <= last and first <= end for r, other, begin, end, more in found):
+                yield row, name, int(first - bounds[row]), share
+
+    def _places(self, grams: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
         for size, templates in self.classes.items() if len(grams) else ():
             step = size // 4
             near = self.candidates(grams, size, templates)
             for t, template in enumerate(templates):
-                for row, start in self._regions(np.flatnonzero(near[:, t]) * step, bounds, size + step):
-                    begin, end = start
-                    inside = np.isin(grams[begin:end], template.shingles)
+                for row, (begin, end) in self._regions(np.flatnonzero(near[:, t]) * step, bounds, size + step):
+                    inside = np.flatnonzero(np.isin(grams[begin:end], template.shingles))
                     share = len(np.unique(grams[begin:end][inside])) / len(template.shingles)
                     if 100 * share >= self.percent:
-                        yield row, template.name, int(begin + np.argmax(inside) - bounds[row]), share
+                        yield row, template.name, int(begin + inside[0]), int(begin + inside[-1]), share
 
     @staticmethod
     def _regions(starts: np.ndarray, bounds: np.ndarray, length: int):
@@ -95,24 +153,29 @@ class Scanner:
             yield held
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, shingle_words: int = 5, percent: int = 80,
+def find_notices(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES, shingle_words: int = 5, percent: int = 80,
                  miss: float = 1e-5) -> DataFrame:
     """``doc_id, notice, first_word, containment`` for each place of ``docs(doc_id, text)`` with a notice.
 
-    A notice is found where a stretch of text holds at least ``percent`` of its distinct runs of
-    ``shingle_words`` words; case and punctuation don't count. ``first_word`` is the number of the first such
+    A notice is one text or a list of wordings. A text is found where a stretch of a document holds at least ``percent``
+    of its distinct runs of ``shingle_words`` words. A wording from a list, or a text of fewer words than that, must occur
+    whole. Case and punctuation don't count. ``first_word`` is the number of the first such
     word in the text, from 0. Places of the same notice that touch are one. Enough bands are taken that a
     window that holds a notice is proposed with a probability of at least 1 - ``miss``. Null texts have no notices.
 
     Only the notices are sent to the tasks; they are given by the caller and few.
     """
-    scanner = Scanner(notices, shingle_words, percent, miss)
+    texts = {name: text for name, text in notices.items() if isinstance(text, str)}
+    few = {name for (name, text) in texts.items() if next(W.plain_slices(pa.array([text])))[2].count()[0] < shingle_words}
+    scanner = Scanner({name: text for name, text in texts.items() if name not in few}, shingle_words, percent, miss)
+    phrases = Phrases([(name, wording) for name, text in notices.items() if name in few or name not in texts
+                       for wording in ([text] if name in few else text)])
 
     def scan(batches):
         for batch in batches:
             ids = batch.column("doc_id")
             for begin, _, words in W.plain_slices(batch.column("text")):
-                found = list(scanner.scan(*W.grams(words, shingle_words)))
+                found = [*phrases.scan(words), *scanner.scan(*W.grams(words, shingle_words))]
                 if found:
                     row, name, first, share = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array([begin + r for r in row])), pa.array(name), pa.array(first, pa.int64()), pa.array(share)],

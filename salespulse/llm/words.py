@@ -123,13 +123,22 @@ def _words(at: np.ndarray, data: np.ndarray, values: np.ndarray, is_word: np.nda
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` consecutive words within a text, and the bounds of each text's runs
     (``bounds[i]:bounds[i + 1]`` belong to text ``i``, in order). Texts with fewer words have none."""
-    size = len(words.hash)
-    total = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(words.hash * _power("word", size), out=total[1:])
     counts = np.maximum(words.count() - n + 1, 0)
     bounds = np.concatenate([[0], np.cumsum(counts)])
     at = np.arange(bounds[-1]) + np.repeat(words.first[:-1] - bounds[:-1], counts)
-    return mix((total[at + n] - total[at]) * _power("word", size + 1, True)[at]), bounds
+    return grams_at(sums(words), at, n), bounds
+
+
+def sums(words: Words) -> np.ndarray:
+    """Prefix sums that :func:`grams_at` takes."""
+    total = np.zeros(len(words.hash) + 1, dtype=np.uint64)
+    np.cumsum(words.hash * _power("word", len(words.hash)), out=total[1:])
+    return total
+
+
+def grams_at(total: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``n`` words that start at the words ``at``."""
+    return mix((total[at + n] - total[at]) * _power("word", len(total), True)[at])
 
 
 def whole(words: Words) -> np.ndarray:

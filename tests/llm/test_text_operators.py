@@ -165,6 +165,25 @@ def test_licence_notices(spark):
     assert found == {(3, "MIT statement", 400), (4, "MIT permission", 0), (5, "MIT permission", 405), (7, "Apache-2.0 statement", 0)}
 
 
+def test_usual_wordings_of_licences(spark):
+    wordings = {"© 2020 A. B. All rights reserved.": {"All rights reserved"}, "Licensed under the MIT License": {"MIT statement"},
+                "It comes under the terms of the GNU GPL, version 2.": {"GPL-2.0 statement"}, "released under the ISC licence": {"ISC statement"},
+                "Distributed under the GNU Lesser General Public License v2.1": {"LGPL-2.1 statement"}, "SPDX-License-Identifier: MPL-2.0": {"MPL-2.0 statement"},
+                "licensed under the AGPLv3": {"AGPL-3.0 statement"}, "She worked under MIT guidance; all rights": set(),
+                license_scan.NOTICES["GPL-2.0 header"]: {"GPL-2.0 header", "GPL statement"}}
+    docs = table(spark, [*wordings, license_scan.NOTICES["MPL-2.0 text"]])
+    found = defaultdict(set)
+    for r in license_scan.find_notices(docs).collect():
+        found[r.doc_id].add(r.notice)
+    assert [found[i] for i in range(len(wordings))] == list(wordings.values())
+    assert "MPL-2.0 text" in found[len(wordings)]
+
+
+def test_short_notices_are_found_whole(spark):
+    docs = table(spark, ["x no copies! no copies. y", "no", "copies no"])
+    assert [tuple(r) for r in license_scan.find_notices(docs, {"none": "No copies"}).collect()] == [(0, "none", 1, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
