@@ -8,6 +8,7 @@ it meets there is compared by exact cosine.
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm.components import connected_components, local_stars
-from salespulse.llm.tables import runs, saved
+from salespulse.llm.tables import saved
 
-#: Vectors of one cell that are held in memory together, at most about this many.
+#: Vectors of one cell that are held in memory together, at most about this many; as many are compared with them at once.
 BLOCK = 2048
 
 
@@ -184,31 +185,48 @@ def _dealer(grid: Grid):
 
 def _comparer(cosine: float):
     """For each probing vector, how many others of a block it links with (``b`` null), and links that join
-    what is linked in the block."""
+    what is linked in the block. A block's held vectors come first and stay in memory; the probing ones pass by."""
 
     def compare(batches):
-        for block in runs(batches, "block"):
-            probe = block.column("probe").to_numpy()
-            ids, copies = block.column("vec_id").to_numpy(), block.column("copies").to_numpy()
-            x = np.stack([np.frombuffer(v.as_buffer()) for v in block.column("vector")])
-            held = np.flatnonzero(~probe)
-            for some in np.array_split(np.flatnonzero(probe), max(1, probe.sum() // BLOCK)):
-                linked = (x[some] @ x[held].T >= cosine) & (ids[some][:, None] != ids[held])
-                number = linked @ copies[held]
-                met = np.flatnonzero(number)
-                if not len(met):
+        block, held, known = None, [], None
+        for batch in batches:
+            blocks, probe = batch.column("block").to_numpy(), batch.column("probe").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (probe[1:] != probe[:-1])) + 1
+            for begin, end in itertools.pairwise([0, *cuts.tolist(), len(blocks)] if len(blocks) else []):
+                if blocks[begin] != block:
+                    block, held, known = blocks[begin], [], None
+                if not probe[begin]:
+                    held.append(_vectors(batch.slice(begin, end - begin)))
                     continue
-                nodes = np.unique(np.concatenate([ids[some[met]], ids[held[linked.any(axis=0)]]]))
-                both = np.zeros((len(nodes), len(nodes)), dtype=bool)
-                a, b = np.nonzero(linked)
-                a, b = np.searchsorted(nodes, ids[some[a]]), np.searchsorted(nodes, ids[held[b]])
-                both[a, b] = both[b, a] = True
-                label = local_stars(both)
-                moved = np.flatnonzero(label != np.arange(len(nodes)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([ids[some[met]], nodes[moved]])),
-                     pa.array(np.concatenate([np.zeros(len(met), np.int64), nodes[label[moved]]]),
-                              mask=np.arange(len(met) + len(moved)) < len(met)),
-                     pa.array(np.concatenate([number[met], np.zeros(len(moved), np.int64)]))], ["a", "b", "n"])
+                if known is None:  # without any, nothing of the cell was dealt to this block
+                    known, held = tuple(np.concatenate(part) for part in zip(*held, strict=True)), []
+                for at in range(begin, end, BLOCK) if known else ():
+                    yield from _links(_vectors(batch.slice(at, min(BLOCK, end - at))), known, cosine)
 
     return compare
+
+
+def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers of copies, and the vectors as rows."""
+    return (batch.column("vec_id").to_numpy(), batch.column("copies").to_numpy(),
+            np.stack([np.frombuffer(v.as_buffer()) for v in batch.column("vector")]))
+
+
+def _links(probing: tuple[np.ndarray, ...], held: tuple[np.ndarray, ...], cosine: float) -> Iterator[pa.RecordBatch]:
+    (ids, _, x), (held_ids, copies, held_x) = probing, held
+    linked = (x @ held_x.T >= cosine) & (ids[:, None] != held_ids)
+    number = linked @ copies
+    met = np.flatnonzero(number)
+    if not len(met):
+        return
+    nodes = np.unique(np.concatenate([ids[met], held_ids[linked.any(axis=0)]]))
+    both = np.zeros((len(nodes), len(nodes)), dtype=bool)
+    a, b = np.nonzero(linked)
+    a, b = np.searchsorted(nodes, ids[a]), np.searchsorted(nodes, held_ids[b])
+    both[a, b] = both[b, a] = True
+    label = local_stars(both)
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([ids[met], nodes[moved]])),
+         pa.array(np.concatenate([np.zeros(len(met), np.int64), nodes[label[moved]]]), mask=np.arange(len(met) + len(moved)) < len(met)),
+         pa.array(np.concatenate([number[met], np.zeros(len(moved), np.int64)]))], ["a", "b", "n"])

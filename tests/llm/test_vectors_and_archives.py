@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salespulse.llm import embedding_dedup, warc
@@ -28,6 +29,22 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(len(x), len(rows)))
 
 
+def test_probing_vectors_are_not_gathered():
+    """Links come out while later probing vectors of the same block are still to be read."""
+    read = []
+
+    def batches():
+        for i in range(6):
+            read.append(i)
+            yield pa.record_batch({"block": [7, 7], "probe": [i > 1] * 2, "vec_id": [2 * i, 2 * i + 1], "copies": [1, 1],
+                                   "vector": [np.array([1.0, 0.0]).tobytes()] * 2})
+
+    found = embedding_dedup._comparer(0.95)(batches())
+    first = next(found)
+    assert read == [0, 1, 2] and first.column("n").to_pylist()[:2] == [4, 4]
+    assert sum(sum(b.column("n").to_pylist()) for b in found) == 3 * 2 * 4
+
+
 def test_empty_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
