@@ -1,8 +1,8 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Two independent codebooks, one for each half of the vectors, form a grid of cells. Every vector lies in
-one cell, and probes the cells in which a vector of the wanted similarity can lie, nearest first. What
-it meets there is compared by exact cosine.
+one cell, and probes every cell in which a vector of the wanted similarity can lie, nearest first. What
+it meets there is compared by exact cosine, so all links are found.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from salespulse.llm.tables import saved
 BLOCK = 2048
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9999,
-                           sample: int = 20_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
     Two vectors are linked if their cosine in double precision is at least ``cosine``. ``n_links`` counts the
@@ -32,9 +31,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: flo
     marks that one. Null and zero vectors, vectors with null or non-finite components, and vectors whose
     length isn't the most frequent one link with nothing.
 
-    The codebooks and the distance at which probing stops are fitted on at most about ``sample`` vectors;
-    ``recall`` is the share of neighbours, at exactly ``cosine``, whose cell must be visited. Equal
-    vectors are compared once and counted by number. A full cell is held in several blocks.
+    The codebooks are fitted on at most about ``sample`` vectors; they decide the cost, not the result. Few cells are
+    probed if the vectors vary along few directions. If they vary evenly along many, nearly all are, and the work grows with
+    the square of the table. Equal vectors are compared once and counted by number. A full cell is held in several blocks.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
@@ -49,7 +48,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: flo
     some = (classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < min(1_000_000, 1_000_000 * sample // total))
             .select("embedding").toArrow().column(0))
     fitted = _matrix(some if len(some) else classes.limit(1).select("embedding").toArrow().column(0))
-    grid = Grid.fit(fitted, total, cosine, recall)
+    grid = Grid.fit(fitted, total, cosine)
 
     dealt = saved(classes.mapInArrow(_dealer(grid), "cell long, probe boolean, vec_id long, copies long, vector binary"))
     chunks = (dealt.where("NOT probe").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("chunks")))
@@ -94,34 +93,23 @@ class Grid:
         self.books, self.reach = books, reach
 
     @classmethod
-    def fit(cls, sample: np.ndarray, total: int, cosine: float, recall: float) -> Grid:
-        """``total`` vectors are to lie about 64 to a cell. The reach is measured: the sample's vectors are moved at
-        random to exactly ``cosine``, and ``recall`` of the moved ones must lie in a probed cell."""
+    def fit(cls, sample: np.ndarray, total: int, cosine: float) -> Grid:
+        """``total`` vectors are to lie about half a block to a cell. Vectors of length 1 with at least ``cosine`` are at most
+        the square root of 2 - 2 * cosine apart, so no link reaches a region that lies farther away."""
         rng = np.random.default_rng(11)
-        size = int(np.clip(np.sqrt(total / 64), 1, min(1024, len(sample))))
+        size = int(np.clip(np.sqrt(2 * total / BLOCK), 1, min(1024, len(sample))))
         half = sample.shape[1] // 2
-        grid = cls((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 0.0)
-        at = rng.integers(0, len(sample), 50_000)
-        need = []
-        for some in np.array_split(at, 25):
-            x = sample[some]
-            step = rng.standard_normal(x.shape)
-            step -= (step * x).sum(axis=1, keepdims=True) * x
-            step /= np.linalg.norm(step, axis=1, keepdims=True)
-            moved = cosine * x + np.sqrt(1 - cosine**2) * step
-            need.append(sum(bound[np.arange(len(x)), _squares(part, book).argmin(axis=1)]
-                            for bound, part, book in zip(grid.bounds(x), (moved[:, :half], moved[:, half:]), grid.books, strict=True)))
-        grid.reach = float(np.quantile(np.concatenate(need), recall)) * 1.1 + 1e-9
-        return grid
+        return cls((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 2 * (1 - cosine) + 1e-9)
 
     def bounds(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """For each half, the squared distance from each vector to each codeword's region (0 for its own)."""
+        """For each half, a squared distance that each codeword's region is at least away from each vector (0 for its own, and
+        for codewords too close to the own one to tell)."""
         half = self.books[0].shape[1]
         for part, book in zip((x[:, :half], x[:, half:]), self.books, strict=True):
             square = _squares(part, book)
             own = square.argmin(axis=1)
             apart = np.sqrt(_squares(book, book))[own]
-            gap = (square - square.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
+            gap = np.where(apart > 1e-5, (square - square.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-5), 0)
             gap[np.arange(len(x)), own] = 0
             yield gap**2
 

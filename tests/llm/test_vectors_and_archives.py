@@ -29,6 +29,17 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(len(x), len(rows)))
 
 
+@pytest.mark.parametrize("size", [64, 384])
+def test_links_along_few_directions_are_found(spark, monkeypatch, size):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 128)
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((3000, 6)) @ rng.standard_normal((6, size))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(vectors).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_probing_vectors_are_not_gathered():
     """Links come out while later probing vectors of the same block are still to be read."""
     read = []
