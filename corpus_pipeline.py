@@ -18,8 +18,11 @@ from salespulse.session import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents whose language can't be told: null texts and those without a letter. ``lang`` is filled in
-    where it was missing."""
-    found = docs.withColumn("_found", language_id.language("text", language_id.fit(docs)))
+    where it was missing, unless no text has one to learn from."""
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_id.language("text", model))
     return (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns))
 

@@ -7,7 +7,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salespulse.llm import (bpe, language_id, license_scan, line_dedup, minhash_dedup, source_mix, substring_dedup, winnowing)
 
 TYPE = "doc_id long, text string, lang string, source string, component_id string, kept int"
@@ -156,6 +158,11 @@ def test_languages(spark, data_dir):
     assert docs.limit(1).select(language_id.language("text", None).alias("p")).first().p.lang_pred == "und"
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = table(spark, [None, "", "12 !? %", "é", "some text", "1\n日本"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {(3, None), (4, None), (5, None)}
+
+
 def test_licence_notices(spark):
     filler = " ".join(WORDS)
     mit = license_scan.NOTICES["MIT permission"]
