@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<begin:int,end:int>>"
+#: ASCII white space.
+WHITE = " \t\n\v\f\r"
 
 
 def repeated_line_spans(docs: DataFrame, lines: int = 3) -> DataFrame:
@@ -16,7 +18,7 @@ def repeated_line_spans(docs: DataFrame, lines: int = 3) -> DataFrame:
     its other places are covered. ``spans`` holds the covered stretches, merged where they touch or
     overlap, as line numbers from 0, both ends included.
     """
-    filled = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
+    filled = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(line, F.lit(WHITE)).alias("line"))),
                       lambda x: x["line"] != "")
     windows = (docs.where("doc_id IS NOT NULL").select("doc_id", filled.alias("filled"))
                .where(F.size("filled") >= lines)

@@ -88,6 +88,12 @@ def test_repeated_lines(spark):
                      5: ("q", 5, 4), 6: ("", 5, 5)}
 
 
+def test_repeated_lines_with_other_white_space(spark):
+    docs = table(spark, ["a\nb\nc", "x\r\n\ta\r\n\r\nb \t\r\nc\r\ny", "\r\n\r\n\r\n\r\n\r"])
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == {0: ("a\nb\nc", 0), 1: ("x\r\ny", 4), 2: ("\r\n\r\n\r\n\r\n\r", 0)}
+
+
 def test_fingerprints(spark, texts):
     docs = winnowing.with_fingerprint(winnowing.with_next_text(table(spark, texts).select("doc_id", "text")), "text", "print")
     rows = docs.select("*", winnowing.hashes("print").alias("hash"), winnowing.places("print").alias("place")).collect()
