@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salespulse.llm import (bpe, embedding_dedup, language_id, license_scan, line_dedup, minhash_dedup, source_mix,
-                            substring_dedup, warc, winnowing)
+from salespulse.llm import (bpe, embedding_dedup, language_id, license_scan, line_dedup, minhash_dedup, quality, ranked_search,
+                            source_mix, substring_dedup, warc, winnowing)
+from salespulse.llm.tables import in_small_batches, saved
 from salespulse.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +86,18 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix_plan(spark: SparkSession, tables: str) -> DataFrame:
     """How often each document is taken for a mix in which the sources weigh 3, 1 and 2 in turn."""
     return source_mix.mix_sources(documents(spark, tables))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is good text, learnt from three quarters of the labels; ``held_out`` marks the others."""
+    docs = saved(in_small_batches(documents(spark, tables)).select("doc_id", quality.statistics("text").alias("statistics"))
+                 .withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
+    model = quality.fit(docs.where("NOT held_out").join(labels, "doc_id"))
+    return (docs.select("doc_id", "held_out", quality.score("statistics", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def benchmark_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
