@@ -1,8 +1,8 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Two independent codebooks, one for each half of the vectors, form a grid of cells. Every vector lies in
-one cell, and probes every cell in which a vector of the wanted similarity can lie, nearest first. What
-it meets there is compared by exact cosine, so all links are found.
+one cell and probes others, nearest first, until a wanted share of its links can be expected to be found. What
+it meets there is compared by exact cosine.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from salespulse.llm.tables import saved
 BLOCK = 2048
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, recall: float = 1.0) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
     Two vectors are linked if their cosine in double precision is at least ``cosine``. ``n_links`` counts the
@@ -31,9 +31,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int
     marks that one. Null and zero vectors, vectors with null or non-finite components, and vectors whose
     length isn't the most frequent one link with nothing.
 
-    The codebooks are fitted on at most about ``sample`` vectors; they decide the cost, not the result. Few cells are
-    probed if the vectors vary along few directions. If they vary evenly along many, nearly all are, and the work grows with
-    the square of the table. Equal vectors are compared once and counted by number. A full cell is held in several blocks.
+    The codebooks are fitted on at most about ``sample`` vectors. With ``recall`` 1, every cell that a link can reach is
+    probed, so all links are found; on vectors that vary evenly along many directions that is nearly every cell, and the work
+    grows with the square of the table. A smaller ``recall`` is the share of links to expect, judged by the directions in which the
+    sampled vectors differ from their neighbours. Equal vectors are compared once and counted by number. A full cell is held
+    in several blocks.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
@@ -48,12 +50,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int
     some = (classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < min(1_000_000, 1_000_000 * sample // total))
             .select("embedding").toArrow().column(0))
     fitted = _matrix(some if len(some) else classes.limit(1).select("embedding").toArrow().column(0))
-    grid = Grid.fit(fitted, total, cosine)
+    grid = Grid.fit(fitted, total, cosine, recall)
 
-    dealt = saved(classes.mapInArrow(_dealer(grid), "cell long, probe boolean, vec_id long, copies long, vector binary"))
-    chunks = (dealt.where("NOT probe").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("chunks")))
+    dealt = saved(classes.mapInArrow(_dealer(grid), "cell long, probe int, vec_id long, copies long, vector binary"))
+    chunks = (dealt.where("probe = 0").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("chunks")))
     dealt = (dealt.join(chunks, "cell")
-             .withColumn("chunk", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0), F.col("chunks") - 1))
+             .withColumn("chunk", F.explode(F.when(F.col("probe") > 0, F.sequence(F.lit(0), F.col("chunks") - 1))
                                             .otherwise(F.array(F.pmod(F.xxhash64("vec_id"), "chunks")))))
              .select(F.xxhash64("cell", "chunk").alias("block"), "probe", "vec_id", "copies", "vector"))
     found = saved(dealt.repartition("block").sortWithinPartitions("block", "probe", "vec_id")
@@ -93,13 +95,26 @@ class Grid:
         self.books, self.reach = books, reach
 
     @classmethod
-    def fit(cls, sample: np.ndarray, total: int, cosine: float) -> Grid:
+    def fit(cls, sample: np.ndarray, total: int, cosine: float, recall: float = 1.0) -> Grid:
         """``total`` vectors are to lie about half a block to a cell. Vectors of length 1 with at least ``cosine`` are at most
-        the square root of 2 - 2 * cosine apart, so no link reaches a region that lies farther away."""
+        the square root of 2 - 2 * cosine apart, so no link reaches a region that lies farther away. For a ``recall`` below 1
+        the distance is one within which that share of partners would be met."""
         rng = np.random.default_rng(11)
         size = int(np.clip(np.sqrt(2 * total / BLOCK), 1, min(1024, len(sample))))
         half = sample.shape[1] // 2
-        return cls((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 2 * (1 - cosine) + 1e-9)
+        grid = cls((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 2 * (1 - cosine) + 1e-9)
+        if recall < 1:
+            some = sample[rng.choice(len(sample), min(len(sample), 2000), replace=False)]
+            needed = [grid.distance(x, partner) for x, partner in _partners(some, sample, cosine)]
+            if needed:
+                grid.reach = min(grid.reach, float(np.quantile(np.concatenate(needed), recall)) + 1e-9)
+        return grid
+
+    def distance(self, x: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        """How far each vector has to probe to meet its partner's cell."""
+        half = self.books[0].shape[1]
+        return sum(bound[np.arange(len(x)), _squares(part, book).argmin(axis=1)]
+                   for bound, part, book in zip(self.bounds(x), (partner[:, :half], partner[:, half:]), self.books, strict=True))
 
     def bounds(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """For each half, a squared distance that each codeword's region is at least away from each vector (0 for its own, and
@@ -114,7 +129,7 @@ class Grid:
             yield gap**2
 
     def cells(self, x: np.ndarray) -> Iterator[list[int]]:
-        """The cells that each vector probes, nearest first, its own at the start."""
+        """The cells that each vector can reach, nearest first, its own at the start."""
         size = len(self.books[1])
         first, second = self.bounds(x)
         for u, v in zip(first, second, strict=True):
@@ -153,19 +168,36 @@ def _codebook(x: np.ndarray, size: int, rng: np.random.Generator, turns: int = 8
     return book
 
 
+def _partners(some: np.ndarray, sample: np.ndarray, cosine: float, near: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Made-up partners that have just the wanted ``cosine`` with sampled vectors, in the directions of their nearest neighbours."""
+    for begin in range(0, len(some) if len(sample) > near else 0, 250):
+        x = some[begin: begin + 250]
+        like = x @ sample.T
+        like[like > 1 - 1e-9] = -1  # equal vectors have no direction
+        for other in np.argpartition(-like, near, axis=1)[:, :near].T:
+            aside = sample[other] - np.take_along_axis(like, other[:, None], axis=1) * x
+            length = np.linalg.norm(aside, axis=1, keepdims=True)
+            told = length[:, 0] > 1e-9
+            yield x[told], cosine * x[told] + np.sqrt(1 - cosine**2) * aside[told] / length[told]
+
+
 def _dealer(grid: Grid):
+    """Deals each vector to its own cell, to be held (``probe`` 0) and to probe (1), and to those with higher numbers that it
+    can reach (2), so that two cells meet from one side only."""
+
     def deal(batches):
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)
                 x = _matrix(part.column("embedding"))
-                probes = list(grid.cells(x))
+                probes = [[own, *(c for c in more if c > own)] for own, *more in grid.cells(x)]
                 count = np.array([len(p) for p in probes])
                 row = np.concatenate([np.arange(len(x)), np.repeat(np.arange(len(x)), count)])
                 cell = np.concatenate([[p[0] for p in probes], *probes]).astype(np.int64)
                 vector = pa.array([v.tobytes() for v in x], pa.binary()).take(pa.array(row))
                 ids, copies = (part.column(c).take(pa.array(row)) for c in ("vec_id", "copies"))
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.arange(len(row)) >= len(x)), ids, copies, vector],
+                probe = np.where(np.arange(len(row)) < len(x), 0, np.where(cell == cell[row], 1, 2)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(probe), ids, copies, vector],
                                                  ["cell", "probe", "vec_id", "copies", "vector"])
 
     return deal
@@ -189,7 +221,7 @@ def _comparer(cosine: float):
                 if known is None:  # without any, nothing of the cell was dealt to this block
                     known, held = tuple(np.concatenate(part) for part in zip(*held, strict=True)), []
                 for at in range(begin, end, BLOCK) if known else ():
-                    yield from _links(_vectors(batch.slice(at, min(BLOCK, end - at))), known, cosine)
+                    yield from _links(_vectors(batch.slice(at, min(BLOCK, end - at))), known, cosine, probe[begin] > 1)
 
     return compare
 
@@ -200,14 +232,17 @@ def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             np.stack([np.frombuffer(v.as_buffer()) for v in batch.column("vector")]))
 
 
-def _links(probing: tuple[np.ndarray, ...], held: tuple[np.ndarray, ...], cosine: float) -> Iterator[pa.RecordBatch]:
-    (ids, _, x), (held_ids, copies, held_x) = probing, held
+def _links(probing: tuple[np.ndarray, ...], held: tuple[np.ndarray, ...], cosine: float, visiting: bool) -> Iterator[pa.RecordBatch]:
+    """Visiting vectors aren't held here, nor visited from here, so their links count for both ends at once."""
+    (ids, own_copies, x), (held_ids, copies, held_x) = probing, held
     linked = (x @ held_x.T >= cosine) & (ids[:, None] != held_ids)
-    number = linked @ copies
+    counted, number = ids, linked @ copies
+    if visiting:
+        counted, number = np.concatenate([ids, held_ids]), np.concatenate([number, own_copies @ linked])
     met = np.flatnonzero(number)
     if not len(met):
         return
-    nodes = np.unique(np.concatenate([ids[met], held_ids[linked.any(axis=0)]]))
+    nodes = np.unique(np.concatenate([ids[linked.any(axis=1)], held_ids[linked.any(axis=0)]]))
     both = np.zeros((len(nodes), len(nodes)), dtype=bool)
     a, b = np.nonzero(linked)
     a, b = np.searchsorted(nodes, ids[a]), np.searchsorted(nodes, held_ids[b])
@@ -215,6 +250,6 @@ def _links(probing: tuple[np.ndarray, ...], held: tuple[np.ndarray, ...], cosine
     label = local_stars(both)
     moved = np.flatnonzero(label != np.arange(len(nodes)))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([ids[met], nodes[moved]])),
+        [pa.array(np.concatenate([counted[met], nodes[moved]])),
          pa.array(np.concatenate([np.zeros(len(met), np.int64), nodes[label[moved]]]), mask=np.arange(len(met) + len(moved)) < len(met)),
          pa.array(np.concatenate([number[met], np.zeros(len(moved), np.int64)]))], ["a", "b", "n"])

@@ -20,8 +20,8 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """Groups of embeddings with a cosine of 0.95 or more."""
-    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    """Groups of embeddings with a cosine of 0.95 or more, found by probing for 99.9 % of the links."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), recall=0.999)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

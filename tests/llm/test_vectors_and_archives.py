@@ -40,6 +40,29 @@ def test_links_along_few_directions_are_found(spark, monkeypatch, size):
     assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
 
 
+@pytest.mark.parametrize("directions", [5, 64])
+def test_links_found_while_probing_few_cells(spark, monkeypatch, directions):
+    """Each vector has a few copies moved by just less than a link allows, in directions that the table has."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
+    rng = np.random.default_rng(6)
+    basis = rng.standard_normal((directions, 64))
+    x = rng.standard_normal((2000, directions)) @ basis
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((2000, directions)) @ basis
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.concatenate([x, x + 0.3 * aside])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(vectors, recall=0.99).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert all(found[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(found.values()) >= 0.98 * links.sum() > 0
+    if directions == 64:
+        grid = embedding_dedup.Grid.fit(unit, len(unit), 0.95, 0.99)
+        assert np.mean([len(cells) for cells in grid.cells(unit)]) < 0.3 * len(grid.books[0]) ** 2
+
+
 def test_probing_vectors_are_not_gathered():
     """Links come out while later probing vectors of the same block are still to be read."""
     read = []
