@@ -7,7 +7,7 @@ null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,8 +50,12 @@ def displayed_time(value: datetime | str) -> str:
     return as_utc(value).strftime("%d %b, %I:%M %p")
 
 
+def business_day_of(now: datetime | str, hour: int = 9) -> date:
+    """The portal's business day of ``now`` (UTC): a time before ``hour``:00 belongs to the day before."""
+    return (as_utc(now) - timedelta(hours=hour)).date()
+
+
 def next_refresh(loaded_at: datetime | str, hour: int = 9) -> datetime:
-    """The first ``hour``:00 UTC after ``loaded_at``."""
-    loaded = as_utc(loaded_at)
-    today = loaded.replace(hour=hour, minute=0, second=0, microsecond=0)
-    return today if loaded < today else today + timedelta(days=1)
+    """When the business day after that of ``loaded_at`` begins, and with it the next report."""
+    following = business_day_of(loaded_at, hour) + timedelta(days=1)
+    return datetime.combine(following, time(hour), timezone.utc)

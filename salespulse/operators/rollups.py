@@ -6,19 +6,27 @@ executives is counted once (the executive rollup counts it once per executive, b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salespulse.functions.calendar import Period
 from salespulse.operators import dims, sales
 from salespulse.operators.joins import broadcast_if_small
 
 
+def _totals(periods: tuple[Period, ...], names: tuple[str, ...]) -> list[Column]:
+    """Sums of the keys' averages per day: exact quantities are summed and then divided once, so that equal volumes give
+    equal totals."""
+    days = {p.name: p.days for p in periods}
+    return [F.coalesce(sales.average(F.sum(f"quantity.{n}"), days[n]), F.lit(0.0)).alias(n) for n in names]
+
+
 def _with_office(kept: DataFrame, offices: DataFrame) -> DataFrame:
     office = broadcast_if_small(dims.office_rows(offices), dims.OFFICE_BROADCAST_ROWS)
     return kept.join(office, kept["sales_office_id"] == office["plant"], "left")
 
 
-def geography_rollup(kept: DataFrame, offices: DataFrame) -> DataFrame:
+def geography_rollup(kept: DataFrame, offices: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
     """Totals of average daily volume by (State, Region, SO, Product); the trend is recomputed from
     the summed MTD and LYMTD."""
     return (
@@ -26,12 +34,12 @@ def geography_rollup(kept: DataFrame, offices: DataFrame) -> DataFrame:
         .groupBy(F.col("state").alias("State"), F.col("region_name").alias("Region"),
                  F.col("sales_office_id").alias("SO"), F.col("product_hierarchy1").alias("Product"))
         .agg(F.countDistinct("customer_id").alias("customers"),
-             *[F.sum(c).alias(c) for c in ("LM", "LMTD", "MTD", "LYMTD", "LYSM")])
+             *_totals(periods, ("LM", "LMTD", "MTD", "LYMTD", "LYSM")))
         .withColumn("Sales_Trend", sales.trend(F.col("MTD"), F.col("LYMTD")))
     )
 
 
-def executive_rollup(kept: DataFrame, executives: DataFrame) -> DataFrame:
+def executive_rollup(kept: DataFrame, executives: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
     """Per executive (id, name): customers served, kept keys, summed averages and trend counts.
     Keys of customers without an executive are left out."""
     serving = dims.executive_distinct(executives).select("customer_id", "employee_id", "employee_name").distinct()
@@ -44,7 +52,7 @@ def executive_rollup(kept: DataFrame, executives: DataFrame) -> DataFrame:
         kept.join(serving, "customer_id", "inner")
         .groupBy(F.col("employee_id").alias("SE_EmpID"), F.col("employee_name").alias("SE_Name"))
         .agg(F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("keys"),
-             F.sum("LM").alias("LM"), F.sum("MTD").alias("MTD"), F.sum("LYMTD").alias("LYMTD"),
+             *_totals(periods, ("LM", "MTD", "LYMTD")),
              count_label(sales.TREND_GROWTH).alias("growth_keys"),
              count_label(sales.TREND_DECLINE).alias("decline_keys"),
              count_label(sales.TREND_NEW).alias("new_keys"),
@@ -52,12 +60,12 @@ def executive_rollup(kept: DataFrame, executives: DataFrame) -> DataFrame:
     )
 
 
-def customer_rollup(kept: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_rollup(kept: DataFrame, customers: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
     """Per customer: products and offices among its kept keys, summed averages, MTD difference."""
     per_customer = kept.groupBy("customer_id").agg(
         F.countDistinct("product_hierarchy1").alias("products"),
         F.countDistinct("sales_office_id").alias("offices"),
-        *[F.sum(c).alias(c) for c in ("LM", "MTD", "LYMTD", "LYSM")],
+        *_totals(periods, ("LM", "MTD", "LYMTD", "LYSM")),
     )
     return (
         per_customer.join(dims.customer_names(customers), "customer_id", "left")

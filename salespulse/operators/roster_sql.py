@@ -57,7 +57,7 @@ f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY ro
 o AS (SELECT email, list(office ORDER BY first_row) AS offices
       FROM (SELECT email, office, min(row_no) AS first_row FROM v GROUP BY ALL) GROUP BY email)
 SELECT f.email, f.name, o.offices,
-       'Branch Manager – ' || CASE WHEN f.so IS NULL OR trim(f.so) = '' THEN f.office ELSE f.so END AS title
+       'Branch Manager – ' || CASE WHEN f.so IS NULL OR f.so = '' THEN f.office ELSE f.so END AS title
 FROM f JOIN o USING (email)
 """
 

@@ -26,8 +26,6 @@ ACTIVITY_THRESHOLD = 0.0001
 KEY = ("customer_id", "sales_office_id", "product_hierarchy1")
 BASE_COLUMNS = ("billing_date", "customer_id", "customer_group", "sales_office_id", "product_hierarchy1", "sales_quantity")
 
-# Quantities are summed as whole micro-units (a long sum is exact, so the result does not depend on
-
 TREND_NEW, TREND_DECLINE, TREND_GROWTH, TREND_STAGNANT = "New Customer", "Decline", "Growth", "Stagnant"
 
 
@@ -133,8 +131,9 @@ def trend_nullable(mtd: Column, lymtd: Column) -> Column:
 
 def key_metrics(base: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
     """Per key: zero-filled averages, differences, ratios, trend, last order date and the
-    customer's latest group. Keys with a null office are kept here (they carry group history)."""
-    sums = key_sums(base, periods)
+    customer's latest group. Keys with a null office are kept here (they carry group history). ``quantity`` holds the
+    exact period sums, for totals over several keys."""
+    sums = key_sums(base, periods).withColumn("quantity", F.struct(*[p.name for p in periods]))
     by_customer = Window.partitionBy("customer_id")
     return (
         with_averages(sums, periods)

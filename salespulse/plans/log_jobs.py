@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from salespulse.functions.timefmt import as_utc
 from salespulse.operators import activity, signin
-from salespulse.plans.snapshots import read_partition, replace_table, write_partition
+from salespulse.plans.snapshots import read_partition, write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
@@ -128,11 +128,14 @@ def read_log_table(spark: SparkSession, table: str) -> DataFrame:
 
 def activity_log_ingest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Load a delivery of activity rows into the log table: typed time, one row per id, rows whose
-    time does not parse quarantined. Loading the same delivery again changes nothing."""
+    time does not parse quarantined. Loading the same delivery again changes nothing, and later deliveries add to both."""
     root = table_root or job_dir(spark, "activity_log_table", tables_dir)
     good, bad = activity.typed_log(_log(spark, tables_dir))
     append_new_events(spark, good, f"{root}/log")
-    replace_table(bad, f"{root}/quarantine")
+    quarantine = f"{root}/quarantine"
+    if path_exists(spark, quarantine):
+        bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine).select("id"), "id", "left_anti")
+    bad.write.mode("append").parquet(quarantine)
     return read_log_table(spark, f"{root}/log")
 
 

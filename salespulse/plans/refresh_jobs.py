@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salespulse.functions.calendar import parse_date
-from salespulse.functions.timefmt import as_utc, utc_literal
+from salespulse.functions.timefmt import as_utc, business_day_of, utc_literal
 from salespulse.operators import daily, report, sales
 from salespulse.plans.report_jobs import _inputs, build_report
 from salespulse.plans.snapshots import (has_partition, partition_values, read_partition, read_partitions, write_partition,
@@ -18,7 +18,6 @@ from salespulse.plans.snapshots import (has_partition, partition_values, read_pa
 from salespulse.session import fresh_dir, job_dir, read_text, write_text
 from salespulse.sources.tables import SCHEMAS, read_table
 
-BUSINESS_DAY_HOUR = 9
 SNAPSHOT_NOW = "2026-12-16 10:00:00"
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 12, 1), date(2026, 12, 16)
 FIRST_LOAD, REBUILD_DAYS = "2026-12-17 00:00:00", (date(2026, 12, 5), date(2026, 12, 10))
@@ -29,11 +28,6 @@ BACKFILL_COLUMNS = ("as_of", "SO", "CustomerID", "Product", "SE_EmpID", "SE_Name
                     "LYMTD", "LYSM", "Sales_Trend", "Last_Order_Date")
 
 
-def business_day_of(now: datetime | str, hour: int = BUSINESS_DAY_HOUR) -> date:
-    """The portal's business day of ``now`` (UTC): a time before ``hour``:00 belongs to the day before."""
-    return (as_utc(now) - timedelta(hours=hour)).date()
-
-
 def _report_schema(spark: SparkSession, tables_dir: str) -> T.StructType:
     return build_report(spark, tables_dir, sales.DEFAULT_AS_OF).schema
 
@@ -131,7 +125,8 @@ def daily_sales_aggregate_upsert(spark: SparkSession, tables_dir: str, cutoff: d
     """Merge billing lines loaded since the last run (up to ``cutoff``; all loaded lines when None)
     into the stored daily aggregate. Days touched by new lines are recomputed from all their
     distinct lines loaded by the cutoff, so late lines update their old day and copies count once.
-    The cutoff reached is recorded; a restart resumes from it."""
+    The cutoff reached is recorded; a restart resumes from it. An earlier cutoff than the recorded one builds the whole
+    table again, as of that cutoff."""
     root = table_root or job_dir(spark, "daily_sales_aggregate", tables_dir)
     table, marker = f"{root}/daily", f"{root}/_cutoff_micros"
     lines = read_table(spark, tables_dir, "billing_lines")
@@ -141,8 +136,11 @@ def daily_sales_aggregate_upsert(spark: SparkSession, tables_dir: str, cutoff: d
         reached = round(as_utc(cutoff).timestamp() * 1_000_000)
     loaded = lines.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(reached).cast("long")))
     last = read_text(spark, marker)
+    stale = []  # months that may hold lines loaded after the cutoff
+    if last is not None and (reached is None or reached < int(last)):
+        last, stale = None, [date.fromisoformat(m) for m in partition_values(spark, table, "billing_month")]
     new = loaded if last is None else loaded.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(last))))
-    months = touched_months(new)
+    months = sorted({*touched_months(new), *stale})
     if months:
         touched = loaded.where(daily.in_months(F.col("billing_date"), months))
         write_daily_aggregate(daily.daily_aggregate(daily.distinct_lines(touched)), table, months)

@@ -133,15 +133,15 @@ def _kept(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 
 def report_geography_rollup(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:
-    return rollups.geography_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "sales_offices"))
+    return rollups.geography_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "sales_offices"), report_periods(parse_date(as_of)))
 
 
 def report_executive_rollup(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:
-    return rollups.executive_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "se_assignments"))
+    return rollups.executive_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "se_assignments"), report_periods(parse_date(as_of)))
 
 
 def report_customer_rollup(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:
-    return rollups.customer_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "customer_master"))
+    return rollups.customer_rollup(_kept(spark, tables_dir, as_of), read_table(spark, tables_dir, "customer_master"), report_periods(parse_date(as_of)))
 
 
 def trend_mix_by_region(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF) -> DataFrame:

@@ -52,3 +52,11 @@ def test_layout_two_merge(spark):
     assert merged["m@x"]["name"] == "Ann"
     assert merged["m@x"]["offices"] == ["1941", "1940", "1942"]
     assert merged["m@x"]["title"] == roster.BM_TITLE_PREFIX + "1941"
+
+
+def test_a_blank_office_name_stays_in_the_title(spark):
+    # made-up roster rows for the test
+    rows = spark.createDataFrame([(1, "R", 2104.0, so, None, "A B", f"{i}@x.com") for i, so in enumerate([" ", "", None, "KANA"])],
+                                 "row_no long, region string, so_code double, so string, bm_id string, bm_name string, email string")
+    titles = {r.email[0]: r.title.removeprefix(roster.BM_TITLE_PREFIX) for r in roster.so_merge(rows).collect()}
+    assert titles == {"0": " ", "1": "2104", "2": "2104", "3": "KANA"}

@@ -85,3 +85,13 @@ def test_fused_plan_reads_the_fact_once_without_python(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("billing_lines") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rolled_up_trend_compares_exact_totals(spark, tmp_path):
+    """Two products sum to last year's volume, though not in floating-point averages."""
+    def line(number, day, quantity, office="2101", customer="100000001"):
+        row = dict(zip(SCHEMAS["billing_lines"].fieldNames(), _line(number, day, quantity), strict=True))
+        return tuple((row | {"customer_id": customer, "sales_office_id": office}).values())
+    lines = [line(1, "2026-12-01", 1.5), line(2, "2026-12-01", 3.0, customer="100000002"), line(3, "2025-12-01", 4.5, customer="100000003")]
+    row = report_jobs.report_geography_rollup(spark, _tables(spark, tmp_path, billing_lines=lines), "2026-12-16").collect()
+    assert [(r.customers, r.MTD == r.LYMTD, r.Sales_Trend) for r in row] == [(3, True, "Stagnant")]

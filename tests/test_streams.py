@@ -63,3 +63,26 @@ def test_second_delivery_changes_nothing(spark, small):
     root = fresh_dir(spark, "test_ingest")
     first = log_jobs.activity_log_ingest(spark, small, root).count()
     assert log_jobs.activity_log_ingest(spark, small, root).count() == first
+
+
+def test_an_earlier_cutoff_builds_the_table_as_of_then(spark, small):
+    from salespulse.plans import refresh_jobs
+    early = "2025-06-01 00:00:00"
+    once = refresh_jobs.daily_sales_aggregate_upsert(spark, small, early, table_root=fresh_dir(spark, "test_upsert_once"))
+    root = fresh_dir(spark, "test_upsert_back")
+    refresh_jobs.daily_sales_aggregate_upsert(spark, small, table_root=root)
+    back = refresh_jobs.daily_sales_aggregate_upsert(spark, small, early, table_root=root)
+    assert as_multiset(back.collect()) == as_multiset(once.collect())
+    last = refresh_jobs.daily_sales_aggregate_upsert(spark, small, table_root=root)
+    assert as_multiset(last.collect()) == as_multiset(duck_rows(small, log_sql.DAILY_SALES_AGGREGATE))
+
+
+def test_quarantine_keeps_rows_of_earlier_deliveries(spark, tmp_path):
+    # made-up log rows, one of each delivery with an unreadable time
+    root = str(tmp_path / "table")
+    for turn in (0, 1, 1):
+        rows = [(10 * turn + i, "soon" if i else "2026-01-01 10:00:00", "a@x.com", "BM", "Login", "") for i in range(2)]
+        spark.createDataFrame(rows, SCHEMAS["activity_log"]).write.mode("overwrite").parquet(f"{tmp_path}/{turn}/activity_log.parquet")
+        stored = log_jobs.activity_log_ingest(spark, f"{tmp_path}/{turn}", root)
+    assert {r.id for r in stored.collect()} == {0, 10}
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/quarantine").collect()) == [1, 11]
