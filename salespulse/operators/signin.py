@@ -89,6 +89,26 @@ def _session_starts(keys, sessions):
     return changed
 
 
+def decide_attempt(recorded: deque[int] | list[int], sec: int, failed: bool, window_s: int = LOCKOUT_WINDOW_S,
+                   limit: int = LOCKOUT_LIMIT) -> tuple[bool, int]:
+    """Whether an attempt is blocked and how many failures count against it. ``recorded`` holds the times of the account's
+    recorded failures and is brought up to date."""
+    while recorded and recorded[0] < sec - window_s:
+        del recorded[0]
+    n = len(recorded)
+    if failed and n < limit:
+        recorded.append(sec)
+    return n >= limit, n
+
+
+def decide_request(granted: list[int], sec: int, interval_s: int = THROTTLE_INTERVAL_S) -> bool:
+    """Whether a reset request is granted. ``granted`` holds the time of the last granted one and is brought up to date."""
+    if granted and sec - granted[0] <= interval_s:
+        return False
+    granted[:] = [sec]
+    return True
+
+
 def _replay_partitions(window_s: int, limit: int):
     def replay(batches):
         recorded: deque[int] = deque()
@@ -102,12 +122,7 @@ def _replay_partitions(window_s: int, limit: int):
                 if (i > 0 and starts[i]) or (i == 0 and group != last_group):
                     recorded.clear()
                 last_group = group
-                while recorded and recorded[0] < sec - window_s:
-                    recorded.popleft()
-                n = len(recorded)
-                is_blocked = n >= limit
-                if failed and not is_blocked:
-                    recorded.append(sec)
+                is_blocked, n = decide_attempt(recorded, sec, failed, window_s, limit)
                 blocked.append(is_blocked)
                 counts.append(n)
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "email": keys,
@@ -129,7 +144,7 @@ def lockout_replay(attempts: DataFrame, window_s: int = LOCKOUT_WINDOW_S, limit:
 
 def _throttle_partitions(interval_s: int):
     def throttle(batches):
-        last = None
+        last: list[int] = []
         last_group = None
         for pdf in batches:
             keys, sessions = pdf["email"].to_numpy(), pdf["session"].to_numpy()
@@ -138,12 +153,9 @@ def _throttle_partitions(interval_s: int):
             for i, sec in enumerate(pdf["sec"].to_numpy()):
                 group = (keys[i], sessions[i])
                 if (i > 0 and starts[i]) or (i == 0 and group != last_group):
-                    last = None
+                    last = []
                 last_group = group
-                ok = last is None or sec - last > interval_s
-                if ok:
-                    last = sec
-                granted.append(ok)
+                granted.append(decide_request(last, sec, interval_s))
             yield pd.DataFrame({"id": pdf["id"].to_numpy(), "granted": granted})
     return throttle
 

@@ -6,30 +6,24 @@ stored are removed with an anti-join on their key, and derived results are recom
 partitions the batch touched and replace only those partitions. A batch replayed after a failure
 therefore leaves the same tables, and a restart from the checkpoint neither loses nor repeats rows.
 
-Sign-in attempts and reset requests arrive out of time order and none may be dropped for lateness,
-so a late event can change decisions already taken for its account. No account state is held between
-batches: events are stored by month, and a batch decides again only the runs of events (without a quiet gap as
-long as the rule's window) that its own events belong to. Months without such events are not read.
+Sign-in attempts and reset requests arrive out of time order and none may be dropped for lateness. They are
+decided from a small state per account, late ones from stored events (see :mod:`salespulse.streaming.accounts`).
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salespulse.functions.timefmt import parse_utc
 from salespulse.operators import activity, daily, signin
-from salespulse.operators.timeline import gap_sessions
-from salespulse.plans.log_jobs import append_new_events, log_day, read_log_table
+from salespulse.plans.log_jobs import append_new_events, read_log_table
 from salespulse.plans.refresh_jobs import read_daily_aggregate, touched_months, write_daily_aggregate
 from salespulse.plans.snapshots import write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, table_path, with_field
-
-
+from salespulse.streaming import accounts
 
 def file_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """An input table read as a stream of delivered files, with its explicit schema. The table may
@@ -80,66 +74,29 @@ def daily_sales_aggregate_stream(spark: SparkSession, tables_dir: str, root: str
     return read_daily_aggregate(spark, table)
 
 
-def _month(ts) -> F.Column:
-    return daily.month_of(log_day(ts))
-
-
-def _touched_runs(store: DataFrame, fresh: DataFrame, months: set[date], gap_s: int) -> tuple[DataFrame, DataFrame]:
-    """Stored events of the runs that ``fresh`` events belong to: events of one account without a quiet gap of more than
-    ``gap_s`` seconds. Starts with the months of the fresh events and reads a further month while a run may go on there.
-    Also returns the cached rows that the events come from, to be released after use."""
-    around = set(months)
-    ids = fresh.select("id", F.lit(True).alias("_fresh"))
-    while True:
-        history = store.where(F.col("event_month").isin(sorted(around))).join(fresh.select("email").distinct(), "email", "left_semi")
-        runs = gap_sessions(history.persist(), "email", "sec", gap_s, "run").persist()
-        touched = (runs.join(ids, "id", "left").groupBy("email", "run")
-                   .agg(F.max("_fresh").alias("_fresh"), F.min("sec").alias("lo"), F.max("sec").alias("hi")).where("_fresh"))
-        reach = F.array(*[_month(F.timestamp_seconds(c)) for c in (F.col("lo") - gap_s, F.col("hi") + gap_s)])
-        beyond = touched.select(F.explode(reach).alias("month")).where(~F.col("month").isin(sorted(around))).distinct().collect()
-        history.unpersist()
-        if not beyond:
-            return runs.join(touched, ["email", "run"], "left_semi").drop("run"), runs
-        runs.unpersist()
-        around |= {r.month for r in beyond}
+def _decide_accounts(spark: SparkSession, tables_dir: str, table: str, rule: accounts.Rule, root: str) -> DataFrame:
+    """Feed a table of events to a per-account rule and return every event with its latest decision."""
+    stream = accounts.decided(file_stream(spark, tables_dir, table), rule)
+    run_until_caught_up(stream, lambda batch, batch_id: accounts.store_decisions(batch, batch_id, rule, root), f"{root}/_checkpoint")
+    return accounts.stored_events(spark, rule, root).join(accounts.latest_decisions(spark, rule, root), "id")
 
 
-def _replayed(spark: SparkSession, tables_dir: str, table: str, time_column: str, root: str, gap_s: int, decide) -> DataFrame:
-    """Feed a stream of events to the sequential rule ``decide``; each event's latest decision counts."""
-    store, results = f"{root}/events", f"{root}/decisions"
-    schema = with_field(with_field(SCHEMAS[table], "sec", T.LongType()), "event_month", T.DateType())
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        at = parse_utc(F.col(time_column))
-        events = batch.dropDuplicates(["id"]).withColumns({"sec": F.unix_seconds(at), "event_month": _month(at)}).persist()
-        months = {r.event_month for r in events.select("event_month").distinct().collect()} - {None}  # one value per month
-        new = events
-        if path_exists(session, store):
-            near = F.col("event_month").isNull() | F.col("event_month").isin(sorted(months))
-            new = events.join(session.read.schema(schema).parquet(store).where(near).select("id"), "id", "left_anti")
-        new.hint("rebalance", "event_month").write.mode("append").partitionBy("event_month").parquet(store)
-        timed = events.where(F.col("sec").isNotNull())
-        runs, cached = _touched_runs(session.read.schema(schema).parquet(store), timed, months, gap_s)
-        untimed = events.where(F.col("sec").isNull())  # decided on their own
-        affected = runs.unionByName(untimed).select(*SCHEMAS[table].fieldNames()).persist()
-        decide(affected).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(results)
-        for rows in (affected, cached, events):
-            rows.unpersist()
-
-    run_until_caught_up(file_stream(spark, tables_dir, table), apply_batch, f"{root}/_checkpoint")
-    decisions = spark.read.parquet(results)
-    columns = [c for c in decisions.columns if c != "batch_id"]
-    return decisions.groupBy("id").agg(F.max_by(F.struct(*columns), "batch_id").alias("d")).select("d.*")
+LOCKOUT = accounts.Rule(
+    "attempted_at", "id long, email string, attempted_at string, success int", "blocked boolean, recorded_failures long",
+    signin.LOCKOUT_WINDOW_S, lambda recorded, sec, attempt: signin.decide_attempt(recorded, sec, attempt.success == 0), (False, 0), signin.lockout_replay)
+THROTTLE = accounts.Rule(
+    "created_at", "id long, email string, created_at string", "granted boolean",
+    signin.THROTTLE_INTERVAL_S, lambda granted, sec, _: (signin.decide_request(granted, sec),), (True,), signin.reset_throttle)
 
 
 def login_lockout_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Sign-in attempts as a stream, each marked blocked or recorded by the exact replay rule."""
     root = root or job_dir(spark, "login_lockout_stream", tables_dir)
-    return _replayed(spark, tables_dir, "login_attempts", "attempted_at", root, signin.LOCKOUT_WINDOW_S, signin.lockout_replay)
+    return _decide_accounts(spark, tables_dir, "login_attempts", LOCKOUT, root).select("id", "email", "blocked", "recorded_failures")
 
 
 def reset_throttle_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Reset requests as a stream, each granted or refused by the throttle rule."""
     root = root or job_dir(spark, "reset_throttle_stream", tables_dir)
-    return _replayed(spark, tables_dir, "reset_tokens", "created_at", root, signin.THROTTLE_INTERVAL_S, signin.reset_throttle)
+    return (_decide_accounts(spark, tables_dir, "reset_tokens", THROTTLE, root)
+            .select("id", "email", parse_utc(F.col("created_at")).alias("created_at"), "granted"))

@@ -1,11 +1,13 @@
 """Streams end where their batch twins end, and a restart from the checkpoint changes nothing."""
 
+import random
+
 import pytest
 
-from salespulse.operators import log_sql
+from salespulse.operators import log_sql, signin
 from salespulse.plans import log_jobs
 from salespulse.session import fresh_dir
-from salespulse.streaming import jobs
+from salespulse.streaming import accounts, jobs
 from salespulse.sources.tables import SCHEMAS, read_table
 from tests.helpers import as_multiset, duck_rows
 
@@ -86,3 +88,45 @@ def test_quarantine_keeps_rows_of_earlier_deliveries(spark, tmp_path):
         stored = log_jobs.activity_log_ingest(spark, f"{tmp_path}/{turn}", root)
     assert {r.id for r in stored.collect()} == {0, 10}
     assert sorted(r.id for r in spark.read.parquet(f"{root}/quarantine").collect()) == [1, 11]
+
+
+def _deliver(spark, tables, rows):
+    spark.createDataFrame(rows, SCHEMAS["login_attempts"]).coalesce(1).write.mode("append").parquet(f"{tables}/login_attempts.parquet")
+
+
+def test_attempts_in_time_order_need_no_history(spark, tmp_path):
+    # made-up failures of two accounts, one every two minutes; stored events are hidden between deliveries
+    tables, root = str(tmp_path / "tables"), tmp_path / "root"
+    rows = [(n, f"{n % 2}@x.com", "1.1.1.1", f"2026-01-01 {n // 60:02d}:{n % 60:02d}:00", 0) for n in range(120)]
+    for turn in range(3):
+        _deliver(spark, tables, rows[40 * turn: 40 * turn + 40])
+        jobs.login_lockout_stream(spark, tables, str(root))
+        (root / "events").rename(root / f"events{turn}")
+    found = accounts.latest_decisions(spark, jobs.LOCKOUT, str(root))
+    batch = log_jobs.lockout_replay_raw(spark, tables).drop("email")
+    assert as_multiset(found.collect()) == as_multiset(batch.collect())
+    assert spark.read.parquet(f"{root}/decisions").where("again").isEmpty()
+
+
+def test_random_deliveries_equal_the_batch_rule():
+    """Decisions from state are right whenever they are given, whatever came late or expired before."""
+    rng = random.Random(5)
+    for _ in range(300):
+        window = 10
+        events = [(rng.randrange(150), n) for n in range(rng.randrange(2, 40))]
+        order = sorted(events, key=lambda e: e[0] + rng.choice([0, 0, 0, 5, 60]))
+        account, passed, seen, certain = None, 0, [], 0
+        for at in range(0, len(order), 3):
+            if account and account[0] + window < passed:
+                account = None
+            held = accounts.Account(window, passed, *account) if account else accounts.Account(window, passed)
+            seen += order[at: at + 3]
+            rule = jobs.LOCKOUT._replace(step=lambda kept, sec, _: signin.decide_attempt(kept, sec, True, window, 3))
+            for sec, number in sorted(order[at: at + 3]):
+                *decision, late = held.decide(rule, sec, number, ())
+                kept = []
+                expected = [signin.decide_attempt(kept, s, True, window, 3) for s, n in sorted(seen) if (s, n) <= (sec, number)][-1]
+                assert late or tuple(decision) == expected
+                certain += not late
+            account, passed = held.state(), max(passed, max(seen)[0] - 5)
+        assert certain
