@@ -136,7 +136,3 @@ def period_table(days):
         F.struct(F.lit(name).alias("period"), lo.alias("lo"), hi.alias("hi"), n.cast("int").alias("days"))
         for name, lo, hi, n in period_columns(F.col("as_of"))])
     return days.select("as_of", F.inline(periods))
-
-
-# A billing day can fall in a report period of report dates up to this many days later.
-MAX_PERIOD_REACH_DAYS = 400

@@ -10,7 +10,8 @@ Three variants:
 
 from __future__ import annotations
 
-from datetime import date
+from bisect import bisect_right
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,37 +150,46 @@ def report_range(rollup: DataFrame, customers: DataFrame, offices: DataFrame, ex
     """Reports for every ``as_of`` in [first, last] in one plan, tagged with ``as_of``.
 
     Last order date and latest customer group do not depend on the report date and are computed
-    once per key. Each rollup row is exploded only into the report dates whose periods can contain
-    it (at most the range length, and only rows of the last ~13 months), and one aggregation over
-    (key, as_of) yields every date's period sums."""
-    from salespulse.functions.calendar import MAX_PERIOD_REACH_DAYS, add_months, month_start, period_columns
-
-    d = F.col("billing_date")
+    once per key. The period sums of all report dates come from running sums (:func:`range_averages`)."""
     per_key = sales.key_sums(rollup, ()).select(*sales.KEY, "last_order_date", "latest_group")
     per_key = per_key.withColumn(
         "CustomerGroup", F.max("latest_group").over(Window.partitionBy("customer_id")).getField("group")
     ).drop("latest_group")
-    earliest = add_months(month_start(first), -12)
-    candidates = F.sequence(F.greatest(F.lit(first), F.date_add(d, 1)),
-                            F.least(F.lit(last), F.date_add(d, MAX_PERIOD_REACH_DAYS)))
-    rows = (rollup.where((d >= F.lit(earliest)) & (d < F.lit(last)) & F.col("sales_office_id").isNotNull())
-            .select(*sales.KEY, "billing_date", "units", F.explode(candidates).alias("as_of")))
-    periods = period_columns(F.col("as_of"))
-    sums = rows.groupBy(*sales.KEY, "as_of").agg(
-        *[F.sum(F.when((d >= lo) & (d < hi), F.col("units"))).alias(name) for name, lo, hi, _ in periods])
-    averages = sums.select(
-        *sales.KEY, "as_of",
-        *[F.coalesce((F.col(name) / days).cast("double"), F.lit(0.0)).alias(name)
-          for name, _, _, days in periods])
     kept = (
-        averages.where(sales.active())
+        range_averages(rollup, first, last).where(sales.active())
         .join(per_key, list(sales.KEY))
         .withColumns(sales.differences())
         .withColumn("Sales_Trend", sales.trend(F.col("MTD"), F.col("LYMTD")))
         .withColumns(sales.growth_ratios())
     )
-    out = _with_dimensions(kept, customers, offices, executives, executives_mode)
-    return out
+    return _with_dimensions(kept, customers, offices, executives, executives_mode)
+
+
+def range_averages(rollup: DataFrame, first: date, last: date) -> DataFrame:
+    """Averages per day of every period, for each key with a known office and each ``as_of`` in [first, last].
+
+    The first days and ends of all periods cut the calendar into stretches. Quantities are summed once per key and stretch,
+    and then run up to each cut, so that a period's sum is the difference of two running sums, whatever the number of
+    report dates. Rows are never copied to report dates. There is one running sum for each cut, about four for each
+    report date, so ranges of a month or so suit best."""
+    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    cuts = sorted({cut for day in days for p in report_periods(day) for cut in (p.lo, p.hi)})
+    # for each day from the first cut on, the number of cuts up to it, less one
+    stretch = F.lit([bisect_right(cuts, cuts[0] + timedelta(days=i)) - 1 for i in range((cuts[-1] - cuts[0]).days + 1)])
+    d = F.col("billing_date")
+    summed = (rollup.where((d >= F.lit(cuts[0])) & (d < F.lit(cuts[-1])) & F.col("sales_office_id").isNotNull())
+              .groupBy(*sales.KEY, F.get(stretch, F.datediff(d, F.lit(cuts[0]))).alias("stretch")).agg(F.sum("units").alias("units")))
+    before = [F.coalesce(F.sum(F.when(F.col("stretch") < i, F.col("units"))), F.lit(0)).cast("decimal(37,18)") for i in range(len(cuts))]
+    running = summed.groupBy(*sales.KEY).agg(F.array(*before).alias("before"))
+    places = [(day, *(value for p in report_periods(day) for value in (cuts.index(p.lo), cuts.index(max(p.lo, p.hi)), p.days))) for day in days]
+    calendar = rollup.sparkSession.createDataFrame(places, ", ".join(["as_of date", *[f"{n}_lo int, {n}_hi int, {n}_days int" for n in PERIOD_NAMES]]))
+    rows = running.withColumn("as_of", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(F.broadcast(calendar), "as_of")  # one row per day
+
+    def average(name: str) -> Column:
+        total = F.get("before", F.col(f"{name}_hi")) - F.get("before", F.col(f"{name}_lo"))
+        return F.coalesce((total / F.col(f"{name}_days")).cast("double"), F.lit(0.0)).alias(name)
+
+    return rows.select(*sales.KEY, "as_of", *[average(name) for name in PERIOD_NAMES])
 
 
 def _project_with(joined: DataFrame, extra: tuple[str, ...]) -> DataFrame:

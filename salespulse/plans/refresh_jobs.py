@@ -44,11 +44,11 @@ def daily_report_snapshot(spark: SparkSession, tables_dir: str, now: datetime |
     return stored.select(*SNAPSHOT_COLUMNS)
 
 
-def _runs(days: list[date]) -> list[tuple[date, date]]:
-    """Consecutive runs of days, as inclusive (first, last) pairs."""
+def _runs(days: list[date], longest: int = 31) -> list[tuple[date, date]]:
+    """Consecutive runs of days, as inclusive (first, last) pairs of at most ``longest`` days."""
     runs: list[tuple[date, date]] = []
     for d in days:
-        if runs and runs[-1][1] + timedelta(days=1) == d:
+        if runs and runs[-1][1] + timedelta(days=1) == d and (d - runs[-1][0]).days < longest:
             runs[-1] = (runs[-1][0], d)
         else:
             runs.append((d, d))

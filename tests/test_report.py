@@ -1,10 +1,11 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from salespulse.operators import report_sql
+from salespulse.functions.calendar import report_periods
+from salespulse.operators import report, report_sql, sales
 from salespulse.plans import report_jobs
-from salespulse.sources.tables import SCHEMAS
+from salespulse.sources.tables import SCHEMAS, read_table
 from tests.helpers import as_multiset, duck_rows
 
 
@@ -95,3 +96,18 @@ def test_rolled_up_trend_compares_exact_totals(spark, tmp_path):
     lines = [line(1, "2026-12-01", 1.5), line(2, "2026-12-01", 3.0, customer="100000002"), line(3, "2025-12-01", 4.5, customer="100000003")]
     row = report_jobs.report_geography_rollup(spark, _tables(spark, tmp_path, billing_lines=lines), "2026-12-16").collect()
     assert [(r.customers, r.MTD == r.LYMTD, r.Sales_Trend) for r in row] == [(3, True, "Stagnant")]
+
+
+@pytest.mark.parametrize(("first", "last"), [("2026-11-28", "2026-12-07"), ("2024-02-27", "2024-03-03"), ("2026-12-13", "2026-12-13")])
+def test_running_sums_equal_one_day_reports(spark, small, first, last):
+    """Over a month end, a Sunday and 29 February."""
+    first, last = date.fromisoformat(first), date.fromisoformat(last)
+    base = sales.base_sales(read_table(spark, small, "billing_lines")).where("customer_id < '100300000' OR customer_id = '100990017'")
+    found = report.range_averages(sales.daily_rollup(base), first, last).collect()
+    ranged = {(r.as_of, r.customer_id, r.sales_office_id, r.product_hierarchy1): tuple(r)[4:] for r in found}
+    names = found[0].__fields__[4:]
+    assert len(ranged) == len(found)
+    for i in range((last - first).days + 1):
+        day = first + timedelta(days=i)
+        for r in sales.period_averages(base, report_periods(day)).collect():
+            assert tuple(r[n] for n in names) == ranged.get((day, *tuple(r)[:3]), (0.0,) * 8)
