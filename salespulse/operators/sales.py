@@ -29,14 +29,19 @@ BASE_COLUMNS = ("billing_date", "customer_id", "customer_group", "sales_office_i
 TREND_NEW, TREND_DECLINE, TREND_GROWTH, TREND_STAGNANT = "New Customer", "Decline", "Growth", "Stagnant"
 
 
-def base_sales(lines: DataFrame, floor_date: date = FLOOR_DATE, products=REPORT_PRODUCTS) -> DataFrame:
+def base_rows(lines: DataFrame, floor_date: date = FLOOR_DATE, products=REPORT_PRODUCTS) -> DataFrame:
     """Billing lines the report is built from: from ``floor_date`` on, no one-time customers (ids
     with a capital 'O'), and only the reported product lines, matched exactly. Copies stay."""
     return lines.where(
         (F.col("billing_date") >= F.lit(floor_date))
         & ~F.col("customer_id").contains("O")
         & F.col("product_hierarchy1").isin(*products)
-    ).select(*BASE_COLUMNS)
+    )
+
+
+def base_sales(lines: DataFrame, floor_date: date = FLOOR_DATE, products=REPORT_PRODUCTS) -> DataFrame:
+    """:func:`base_rows` with the columns that the report needs."""
+    return base_rows(lines, floor_date, products).select(*BASE_COLUMNS)
 
 
 def in_period(d: Column, p: Period) -> Column:

@@ -19,7 +19,7 @@ from collections import deque
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from salespulse.functions.timefmt import parse_utc, utc_literal
@@ -27,6 +27,7 @@ from salespulse.operators.timeline import gap_sessions, trailing_sum
 
 LOCKOUT_WINDOW_S = 15 * 60
 LOCKOUT_LIMIT = 5
+ALERT_WINDOW = "15 minutes"
 THROTTLE_INTERVAL_S = 5 * 60
 
 
@@ -58,12 +59,17 @@ def lockout_rolling(attempts: DataFrame, window_s: int = LOCKOUT_WINDOW_S, limit
                           (F.col("failures") >= F.lit(limit)).alias("locked"))
 
 
-def lockout_sliding(attempts: DataFrame, window: str = "15 minutes", slide: str = "1 minute",
+def sliding_windows(attempts: DataFrame, window: str = ALERT_WINDOW, slide: str = "1 minute") -> GroupedData:
+    """Timed attempts grouped by account and window ``w`` = [s, s + window), with s on every ``slide`` mark."""
+    return attempts.groupBy("email", F.window("ts", window, slide).alias("w"))
+
+
+def lockout_sliding(attempts: DataFrame, window: str = ALERT_WINDOW, slide: str = "1 minute",
                     limit: int = LOCKOUT_LIMIT) -> DataFrame:
-    """Failures per account in sliding windows [s, s + window) with s on every ``slide`` mark."""
+    """Failures per account in sliding windows."""
     failed = timed_attempts(attempts).where(F.col("failed") & F.col("ts").isNotNull())
     return (
-        failed.groupBy("email", F.window("ts", window, slide).alias("w"))
+        sliding_windows(failed, window, slide)
         .agg(F.count(F.lit(1)).alias("failures"))
         .select("email", F.col("w.start").alias("window_start"), "failures",
                 (F.col("failures") >= F.lit(limit)).alias("flagged"))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salespulse.functions.timefmt import as_utc
-from salespulse.operators import activity, signin
+from salespulse.operators import activity, asof, sales, signin
 from salespulse.plans.snapshots import read_partition, write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
+FIRST_REPORT = date(2025, 7, 1)
 LOCKOUT_AT = "2026-06-15 12:00:00"
 TOKENS_AT = "2026-10-01 12:00:00"
 HOUSEKEEPING_NOW = "2027-01-01 00:00:00"
@@ -154,3 +155,10 @@ def tab_usage_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portal_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits to the portal: when each user came, how long they stayed and how many tabs they opened."""
     return activity.portal_sessions(activity.typed_log(_log(spark, tables_dir))[0])
+
+
+def report_seen_by_users(spark: SparkSession, tables_dir: str, first_day: date = FIRST_REPORT) -> DataFrame:
+    """Which build of the report each portal event's user saw, and what had been loaded since."""
+    events, _ = activity.typed_log(_log(spark, tables_dir))
+    base = sales.base_rows(read_table(spark, tables_dir, "billing_lines")).select("loaded_at", "sales_quantity")
+    return asof.report_seen(events, base, first_day)

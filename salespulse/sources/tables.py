@@ -55,6 +55,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "legacy_exports": _schema(
         ("export_id", L), ("kind", S), ("exported_at", S), ("source", S), ("body", S),
     ),
+    "roster_files": _schema(("file_id", L), ("desk", S), ("layout", S), ("delivered_at", TS), ("body", S)),
 }
 
 

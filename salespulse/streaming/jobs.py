@@ -22,7 +22,7 @@ from salespulse.plans.log_jobs import append_new_events, read_log_table
 from salespulse.plans.refresh_jobs import read_daily_aggregate, touched_months, write_daily_aggregate
 from salespulse.plans.snapshots import write_partition
 from salespulse.session import job_dir, path_exists
-from salespulse.sources.tables import SCHEMAS, table_path, with_field
+from salespulse.sources.tables import SCHEMAS, read_table, table_path, with_field
 from salespulse.streaming import accounts
 
 def file_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -100,3 +100,25 @@ def reset_throttle_stream(spark: SparkSession, tables_dir: str, root: str | None
     root = root or job_dir(spark, "reset_throttle_stream", tables_dir)
     return (_decide_accounts(spark, tables_dir, "reset_tokens", THROTTLE, root)
             .select("id", "email", parse_utc(F.col("created_at")).alias("created_at"), "granted"))
+
+
+def login_alert_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Failed sign-ins per account in sliding windows, counted once and for all when a window closes.
+
+    A window closes when the stream has got :data:`~salespulse.streaming.accounts.DELAY` past its end; its count is then stored and
+    its state forgotten. ``alerted`` is that count, ``late`` the failures that came after it. Windows that are open when the table
+    ends count as they are."""
+    root = root or job_dir(spark, "login_alert_stream", tables_dir)
+    attempts = signin.timed_attempts(file_stream(spark, tables_dir, "login_attempts")).withWatermark("ts", accounts.DELAY)
+    closing = (signin.sliding_windows(attempts).agg(F.count_if("failed").alias("alerted")).where("alerted > 0")
+               .select("email", F.col("w.start").alias("window_start"), "alerted"))
+    (closing.writeStream.format("parquet").outputMode("append").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    issued = spark.read.schema(closing.schema).parquet(f"{root}/alerts")
+    table = read_table(spark, tables_dir, "login_attempts")
+    reached = signin.timed_attempts(table).agg(F.max("sec")).first()[0] or 0
+    is_open = F.col("window_start") + F.expr(f"INTERVAL {signin.ALERT_WINDOW}") + F.expr(f"INTERVAL {accounts.DELAY}") > F.timestamp_seconds(F.lit(reached))
+    alerted = F.coalesce("alerted", F.when(is_open, F.col("failures")), F.lit(0))
+    return (signin.lockout_sliding(table).join(issued, ["email", "window_start"], "left")
+            .select("email", "window_start", "failures", alerted.alias("alerted"), (F.col("failures") - alerted).alias("late"),
+                    (alerted >= signin.LOCKOUT_LIMIT).alias("flagged")))
