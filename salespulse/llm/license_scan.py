@@ -1,5 +1,4 @@
-"""Search of documents for licence notices. Short wordings are looked up whole; for longer passages, MinHash over
-overlapping windows proposes and exact containment decides."""
+"""Search of documents for licence notices. MinHash over overlapping windows proposes, and exact containment decides."""
 
 from __future__ import annotations
 
@@ -24,45 +23,47 @@ class Template(NamedTuple):
 
 
 class Phrases:
-    """Wordings that must occur whole, by their number of words. Places where one can start are found by its first two
-    words, or its only one."""
+    """Short wordings, which must occur whole, by their number of words. Windows are as long as the wording and start at every word.
+    Their shingles are pairs of words, so a window with a wording has the same least hash, and is proposed without fail."""
 
     def __init__(self, wordings: Sequence[tuple[str, str]]):
         self.names = list(dict.fromkeys(name for name, _ in wordings))
         number = {name: i for i, name in enumerate(self.names)}
         found: dict[int, dict[int, int]] = {}
-        starts: dict[int, set[int]] = {}
-        for begin, end, words in W.plain_slices(pa.array([text for _, text in wordings], pa.string())):
+        minima: dict[int, set[int]] = {}
+        for i, (name, text) in enumerate(wordings):
+            words = next(W.plain_slices(pa.array([text], pa.string())))[2]
+            n = len(words.hash)
+            if not n:
+                raise ValueError(f"a wording without words: {name}")
             total = W.sums(words)
-            for i, (at, n) in enumerate(zip(words.first[:-1], words.count().tolist(), strict=True), begin):
-                if not n:
-                    raise ValueError(f"a wording without words: {wordings[i][0]}")
-                at = np.array([at])
-                found.setdefault(n, {}).setdefault(int(W.grams_at(total, at, n)[0]), number[wordings[i][0]])
-                starts.setdefault(min(n, 2), set()).add(int(W.grams_at(total, at, min(n, 2))[0]))
-        self.starts = {n: np.array(sorted(keys), np.uint64) for n, keys in starts.items()}
+            found.setdefault(n, {}).setdefault(int(W.grams_at(total, np.array([0]), n)[0]), number[name])
+            minima.setdefault(n, set()).add(int(self.minima(total, n)[0]))
+        self.proposed = {n: np.array(sorted(keys), np.uint64) for n, keys in minima.items()}
         self.found = {n: (np.array(sorted(keys), np.uint64), np.array([keys[k] for k in sorted(keys)])) for n, keys in found.items()}
 
+    @staticmethod
+    def minima(total: np.ndarray, n: int) -> np.ndarray:
+        """The least shingle hash of every window of ``n`` words."""
+        size = min(n, 2)
+        return W.sliding_minimum(W.grams_at(total, np.arange(max(len(total) - size, 0)), size), n - size + 1)
+
     def scan(self, words: W.Words) -> Iterator[tuple[int, str, int, float]]:
         """Text, name, first word and 1.0 for each place. A wording within a longer one doesn't count."""
         total, places = W.sums(words), []
-        for lead, starts in self.starts.items():
-            at = np.arange(max(len(words.hash) - lead + 1, 0))
-            keys = W.grams_at(total, at, lead)
+        for n, (known, name) in self.found.items():
+            least = self.minima(total, n)
             maybe = np.zeros(1 << 16, dtype=bool)
-            maybe[starts & np.uint64(0xFFFF)] = True
-            at = np.flatnonzero(maybe[keys & np.uint64(0xFFFF)])
-            at = at[np.isin(keys[at], starts)]
+            maybe[self.proposed[n] & np.uint64(0xFFFF)] = True
+            at = np.flatnonzero(maybe[least & np.uint64(0xFFFF)])
+            at = at[np.isin(least[at], self.proposed[n])]
             row = np.searchsorted(words.first, at, "right") - 1
-            for n, (known, name) in self.found.items():
-                if min(n, 2) != lead:
-                    continue
-                fits = at + n <= words.first[row + 1]
-                here, text = at[fits], row[fits]
-                keys_here = W.grams_at(total, here, n)
-                place = np.minimum(np.searchsorted(known, keys_here), len(known) - 1)
-                same = known[place] == keys_here
-                places += zip(here[same].tolist(), (-here[same] - n).tolist(), text[same].tolist(), name[place[same]].tolist(), strict=True)
+            fits = at + n <= words.first[row + 1]
+            at, row = at[fits], row[fits]
+            keys = W.grams_at(total, at, n)
+            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            same = known[place] == keys
+            places += zip(at[same].tolist(), (-at[same] - n).tolist(), row[same].tolist(), name[place[same]].tolist(), strict=True)
         reach, last = 0, (-1, -1)
         for begin, end, row, name in sorted(places):
             if -end > reach:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A gram is this many consecutive pieces. A piece is a word, or eight characters of a longer one.
+#: A gram is this many consecutive pieces. A piece is a word, or a character of a run too long for one, as in writing without spaces.
 GRAM = 5
+PIECE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,24}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 #: Bits of a fingerprint entry that hold the gram's place; the others hold its hash.
 PLACE_BITS = 24
 _PLACES = (1 << PLACE_BITS) - 1
@@ -22,7 +23,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, doublings: int = 3)
     empty fingerprint, as has a null text.
     """
     pieces, grams = f"_pieces_{name}", f"_grams_{name}"
-    docs = docs.withColumn(pieces, F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\x20\x09-\x0D]{1,8}"), F.lit(0)))
+    docs = docs.withColumn(pieces, F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECE), F.lit(0)))
     hashed = F.transform(pieces, lambda _, i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.slice(pieces, i + 1, GRAM)), PLACE_BITS + 1), PLACE_BITS)
                          .bitwiseOR(F.lit(_PLACES) - i.bitwiseAND(F.lit(_PLACES))))
     docs = docs.withColumn(grams, F.slice(hashed, 1, F.greatest(F.size(pieces) - GRAM + 1, F.lit(1))))

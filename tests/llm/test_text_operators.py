@@ -210,3 +210,58 @@ def test_digests_of_kept_text(spark):
     text = "b " * 3
     kept = substring_dedup.remove_repeats(table(spark, [text])).first().text
     assert hashlib.sha256(kept.encode()).hexdigest() == hashlib.sha256(b"b b b").hexdigest()
+
+
+def test_short_notices_in_random_texts(spark):
+    """Every place of a wording is found, except within a longer one and where the same notice goes on."""
+    rng = random.Random(9)
+    wordings = {f"n{i}": [" ".join(rng.choices("abcd", k=rng.randrange(1, 6))) for _ in range(2)] for i in range(6)}
+    texts = ["; ".join(rng.choices("ABCDEF", k=rng.randrange(0, 40))) for _ in range(120)]
+    expected = set()
+    first = {}
+    for name, own in wordings.items():
+        for wording in own:
+            first.setdefault(tuple(wording.split()), name)
+    for i, text in enumerate(texts):
+        words = text.lower().replace(";", "").split()
+        places = sorted((k, -k - len(w), name) for w, name in first.items() for k in range(len(words)) if tuple(words[k: k + len(w)]) == w)
+        reach, last = 0, None
+        for begin, end, name in places:
+            if -end > reach:
+                if name != last or begin > reach:
+                    expected.add((i, name, begin))
+                reach, last = -end, name
+    found = license_scan.find_notices(table(spark, texts), wordings).collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.notice, r.first_word) for r in found} == expected
+
+
+def test_one_inserted_character_hardly_changes_a_fingerprint(spark):
+    rng = random.Random(3)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000))
+    latin = " ".join(rng.choices(WORDS, k=3000))
+    docs = spark.createDataFrame([(t, t[:5] + "x" + t[5:]) for t in (chinese, latin, chinese + "\n" + latin)], "a string, b string")
+    docs = winnowing.with_fingerprint(winnowing.with_fingerprint(docs, "a", "one"), "b", "other")
+    assert all(r.like > 0.98 for r in docs.select(winnowing.likeness(winnowing.hashes("one"), winnowing.hashes("other")).alias("like")).collect())
+
+
+def test_fingerprints_keep_the_rightmost_minimum_of_each_window(spark, texts):
+    rows = winnowing.with_fingerprint(table(spark, texts), "text", "print", doublings=2)
+    single = winnowing.with_fingerprint(table(spark, texts), "text", "every", doublings=0)  # all grams
+    every = {r.doc_id: r.every for r in single.select("doc_id", "every").collect()}
+    for r in rows.select("doc_id", "print").collect():
+        grams = every[r.doc_id]
+        windows = [grams[i: i + 4] for i in range(max(1, len(grams) - 3))]
+        assert r.print == list(dict.fromkeys(min(w) for w in windows if w))
+
+
+def test_pipeline_stages_with_missing_and_repeated_ids(spark):
+    rng = random.Random(7)
+    unique = [" ".join(rng.choices(WORDS, k=50)) for _ in range(40)]
+    rows = [(i if i % 4 else None, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(unique)] + [(50, unique[1] + " more words", "en", "a", 1)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(unique)
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    plan = source_mix.mix_sources(docs).where("doc_id IS NULL").groupBy("source").agg(F.max("copies").alias("n"), F.max("part").alias("part")).collect()
+    assert mixed.columns == docs.columns and any(r.n + r.part for r in plan)
+    assert {r.source for r in mixed.where("doc_id IS NULL").select("source").distinct().collect()} == {r.source for r in plan if r.n or r.part}
