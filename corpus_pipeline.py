@@ -34,16 +34,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
+    """Keeps one document of each group of near-duplicates, and one of rows that repeat both doc_id and text."""
     groups = minhash_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources come near their target weights. The one document of a source
-    that the mix wants in part is taken if at least half of it is wanted."""
-    plan = source_mix.mix_sources(docs).select("doc_id", (F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")).alias("_times"))
-    times = docs.join(plan.distinct().where("_times > 0"), "doc_id")
+    that the mix wants in part is taken if at least half of it is wanted. Rows with the same doc_id, or none, are taken alike."""
+    wanted = F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
+    plan = source_mix.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max(wanted).alias("_times"))
+    times = docs.join(plan.where("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
     return times.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
 
 
