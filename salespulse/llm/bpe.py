@@ -25,6 +25,8 @@ LEAF = 2048
 #: Words that a Python worker remembers: the first ones for good, as frequent words come early, and as many
 #: later ones until it starts afresh with those.
 REMEMBERED = 100_000
+#: Words of more bytes are encoded for each text anew, so that the remembered ones stay within some MB.
+LONGEST = 64
 
 
 class Encoded(NamedTuple):
@@ -72,7 +74,11 @@ class Codec:
             decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             for word, i, t in zip(short + [w for w in new if len(w) > self.leaf], ids, decoded, strict=True):
                 known[word] = Encoded(struct.pack(f"<{len(i)}I", *i), t.encode())
-        return [known[w] for w in words]
+        found = [known[w] for w in words]
+        for word in new:
+            if len(word) > LONGEST:
+                del known[word]
+        return found
 
     def encode_run(self, run: str) -> list[int]:
         """Token ids of a run without white space, as a tree where it is long."""

@@ -265,3 +265,12 @@ def test_pipeline_stages_with_missing_and_repeated_ids(spark):
     plan = source_mix.mix_sources(docs).where("doc_id IS NULL").groupBy("source").agg(F.max("copies").alias("n"), F.max("part").alias("part")).collect()
     assert mixed.columns == docs.columns and any(r.n + r.part for r in plan)
     assert {r.source for r in mixed.where("doc_id IS NULL").select("source").distinct().collect()} == {r.source for r in plan if r.n or r.part}
+
+
+def test_long_runs_are_not_remembered():
+    codec = bpe.Codec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(2)
+    for _ in range(20):
+        run = "".join(rng.choices("abcdefgh", k=30_000))
+        assert b"".join(w.ids for w in codec.encode(f"one {run} two {run}".encode()))
+    assert sum(len(k) + len(v.ids) + len(v.text) for k, v in codec.known.items()) < 200
