@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from itertools import islice
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +29,8 @@ REMEMBERED = 100_000
 LONGEST = 64
 
 
-class Encoded(NamedTuple):
-    ids: bytes
-    text: bytes
+#: Lower-case letters, then marks: the words whose pieces are told without the tokenizer's patterns.
+PLAIN = re.compile(rb"([a-z]+)([!-/:-@\[-`{-~]*)")
 
 
 _codecs: dict[str, Codec] = {}
@@ -50,36 +49,68 @@ class Codec:
         self.tokenizer.no_padding()
         self.leaf = leaf
         self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
-        self.known: dict[bytes, Encoded] = {}
-        self.first: dict[bytes, Encoded] = {}
+        self.model = self.tokenizer.model
+        # token ids of each remembered word, and its tokens as text, each after a space
+        self.ids: dict[bytes, bytes] = {}
+        self.texts: dict[bytes, bytes] = {}
+        self.first: tuple[dict[bytes, bytes], dict[bytes, bytes]] | None = None
         # the tokenizer ignores case; plain words then need not be remembered in every case
         self.folds = self.tokenizer.encode("ABC", add_special_tokens=False).ids == self.tokenizer.encode("abc", add_special_tokens=False).ids
+        # the tokenizer parts letters from the marks after them, and changes neither
+        self.parts = self._pieces("ab" + string.punctuation) == ["ab", string.punctuation]
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = re.compile("(" + "|".join(re.escape(t.content) for t in added) + ")") if added else None
-        self._has_added = re.compile("|".join(re.escape(t.content) for t in added).encode() or b"(?!)", re.IGNORECASE).search
-
-    def encode(self, text: bytes) -> list[Encoded]:
-        """The tokens of each word of a UTF-8 text, in order."""
-        words = (text.lower() if self.folds and text.isascii() and not self._has_added(text) else text).split()
-        known = self.known
-        new = [w for w in {*words} if w not in known]
+        self._added_lower = [t.content.encode().lower() for t in added]
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def encode(self, text: bytes) -> tuple[bytes, bytes]:
+        """The token ids of a UTF-8 text, as little-endian unsigned 32-bit integers, and the text decoded from them."""
+        lower = text.lower()  # A-Z only
+        special = any(content in lower for content in self._added_lower)
+        # accents that follow their letter (U+0300 to U+036F) may join a capital and not its small letter
+        if self.folds and not special and (text.isascii() or not (b"\xcc" in text or b"\xcd" in text)):
+            text = lower
+        words = text.split()
+        new = {*words}.difference(self.ids)
         if new:
-            if len(known) + len(new) > 2 * REMEMBERED:
-                self.first = self.first or dict(islice(known.items(), REMEMBERED))
-                known = self.known = dict(self.first)
-                new = [w for w in {*words} if w not in known]
-            short = [w for w in new if len(w) <= self.leaf]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
-            ids = [f.ids for f in found] + [self.encode_run(w.decode()) for w in new if len(w) > self.leaf]
-            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            for word, i, t in zip(short + [w for w in new if len(w) > self.leaf], ids, decoded, strict=True):
-                known[word] = Encoded(struct.pack(f"<{len(i)}I", *i), t.encode())
-        found = [known[w] for w in words]
+            if len(self.ids) + len(new) > 2 * REMEMBERED:
+                self.first = self.first or tuple(dict(islice(d.items(), REMEMBERED)) for d in (self.ids, self.texts))
+                self.ids, self.texts = map(dict, self.first)
+                new = {*words}.difference(self.ids)
+            self._learn(new, self.parts and not special)
+        found = b"".join(map(self.ids.__getitem__, words)), b"".join(map(self.texts.__getitem__, words))[1:]
         for word in new:
             if len(word) > LONGEST:
-                del known[word]
+                del self.ids[word], self.texts[word]
         return found
 
+    def _learn(self, words: set[bytes], plain: bool) -> None:
+        """Remembers the tokens of new words: plain ones from their letters and marks, others through the whole tokenizer."""
+        ids, texts, others = self.ids, self.texts, []
+        for word in words:
+            match = PLAIN.fullmatch(word) if plain and len(word) <= LONGEST else None
+            if match is None:
+                others.append(word)
+                continue
+            pieces = [piece for piece in match.groups() if piece]
+            for piece in pieces:
+                if piece not in ids:
+                    tokens = self.model.tokenize(piece.decode())
+                    ids[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+                    texts[piece] = "".join([" " + t.value for t in tokens]).encode()
+            if len(pieces) > 1:
+                ids[word], texts[word] = ids[pieces[0]] + ids[pieces[1]], texts[pieces[0]] + texts[pieces[1]]
+        short, long = [w for w in others if len(w) <= self.leaf], [w for w in others if len(w) > self.leaf]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
+        found += [self.encode_run(w.decode()) for w in long]
+        decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
+        for word, i, t in zip(short + long, found, decoded, strict=True):
+            ids[word], texts[word] = struct.pack(f"<{len(i)}I", *i), b" " + t.encode() if i else b""
+
     def encode_run(self, run: str) -> list[int]:
         """Token ids of a run without white space, as a tree where it is long."""
         ids: list[int] = []
@@ -88,7 +119,7 @@ class Codec:
             if special is not None:
                 ids.append(special)
             elif part:
-                for symbols, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part)):
+                for symbols in self._pieces(part):
                     ids += [i for i, _ in self.tree(symbols)]
         return ids
 
@@ -104,7 +135,7 @@ class Codec:
         return level[0]
 
     def _plain(self, symbols: str) -> list[tuple[int, int]]:
-        return [(t.id, len(t.value.removesuffix(self.suffix) if self.suffix else t.value)) for t in self.tokenizer.model.tokenize(symbols)]
+        return [(t.id, len(t.value.removesuffix(self.suffix) if self.suffix else t.value)) for t in self.model.tokenize(symbols)]
 
     def _join(self, symbols: str, left: list[tuple[int, int]], right: list[tuple[int, int]]) -> list[tuple[int, int]]:
         """Encodes a window round the join again, twice as many tokens each time, until it begins with a
@@ -155,11 +186,10 @@ def _encoder(path: str):
             for begin in range(0, batch.num_rows, 500):
                 end = min(begin + 500, batch.num_rows)
                 found = [codec.encode(data[at[i]: at[i + 1]].tobytes()) for i in range(begin, end)]
-                ids = [b"".join([w.ids for w in words]) for words in found]
-                decoded = [b" ".join([w.text for w in words if w.ids]) for words in found]
+                ids = [i for i, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(begin, end - begin), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                     pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+                     pa.array(ids, pa.binary()), pa.array([t for _, t in found], pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
         give_back()
 
     return encode

@@ -272,5 +272,5 @@ def test_long_runs_are_not_remembered():
     rng = random.Random(2)
     for _ in range(20):
         run = "".join(rng.choices("abcdefgh", k=30_000))
-        assert b"".join(w.ids for w in codec.encode(f"one {run} two {run}".encode()))
-    assert sum(len(k) + len(v.ids) + len(v.text) for k, v in codec.known.items()) < 200
+        assert all(codec.encode(f"one {run} two {run}".encode()))
+    assert sum(len(k) + len(v) for held in (codec.ids, codec.texts) for k, v in held.items()) < 200
