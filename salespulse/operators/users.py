@@ -1,18 +1,25 @@
 """Portal account tables: listing, soft delete, upsert merge.
 
 There is no MERGE on plain Parquet, so an upsert is a full outer join of the current table and the
-incoming batch on the key, written as a new table version.
+incoming batch on the key. The accounts are stored in buckets, so that a small batch leaves most files alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROTECTED_ROLE = "Superadmin"
 USER_COLUMNS = ("id", "email", "name", "password_hash", "role", "title", "scope_type", "scope_value",
                 "is_active", "created_at", "last_login")
 
+ACCOUNT_BUCKETS = 64
+
+
+def bucket(email: Column, buckets: int = ACCOUNT_BUCKETS) -> Column:
+    """The bucket in which an account is stored."""
+    return F.pmod(F.xxhash64(email), F.lit(buckets)).cast("int")
+
 
 def active_users(users: DataFrame) -> DataFrame:
     """Active users without the password hash, ordered by e-mail."""

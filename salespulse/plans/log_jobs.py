@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salespulse.functions.timefmt import as_utc
+from salespulse.functions.timefmt import as_utc, parse_utc
 from salespulse.operators import activity, asof, sales, signin
-from salespulse.plans.snapshots import read_partition, write_partition
+from salespulse.plans.snapshots import partition_values, read_partition, read_partitions, sync_partitions, write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, with_field
 
@@ -73,18 +73,26 @@ def _write_version(spark: SparkSession, df: DataFrame, root: str, now) -> DataFr
     return read_partition(spark, root, df.schema, "version", T.StringType(), label).drop("version")
 
 
+def _keep_days(spark: SparkSession, kept: DataFrame, time_text: str, root: str) -> DataFrame:
+    """Store ``kept`` as the new version of a table partitioned by the UTC day of ``time_text``. Days before the cutoff are
+    dropped whole; later ones keep their files, but for the day of the cutoff and days with new rows."""
+    sync_partitions(kept.withColumn("kept_day", log_day(parse_utc(F.col(time_text)))), root, "kept_day")
+    days = [date.fromisoformat(d) for d in partition_values(spark, root, "kept_day")]
+    return read_partitions(spark, root, kept.schema, "kept_day", T.DateType(), days).drop("kept_day")
+
+
 def reset_tokens_ttl_prune(spark: SparkSession, tables_dir: str, now: datetime | str = HOUSEKEEPING_NOW,
                            table_root: str | None = None) -> DataFrame:
-    """Drop tokens that expired more than a day before ``now``; write the kept rows as a version."""
+    """Drop tokens that expired more than a day before ``now``; the kept rows are the table's new version."""
     kept = signin.keep_recent(_tokens(spark, tables_dir), "expires_at", now, TOKEN_GRACE_S)
-    return _write_version(spark, kept, table_root or job_dir(spark, "reset_tokens", tables_dir), now)
+    return _keep_days(spark, kept, "expires_at", table_root or job_dir(spark, "reset_tokens", tables_dir))
 
 
 def login_attempts_retention(spark: SparkSession, tables_dir: str, now: datetime | str = HOUSEKEEPING_NOW,
                              table_root: str | None = None) -> DataFrame:
-    """Keep the last thirty days of sign-in attempts before ``now``; write them as a version."""
+    """Keep the last thirty days of sign-in attempts before ``now``, as the table's new version."""
     kept = signin.keep_recent(_attempts(spark, tables_dir), "attempted_at", now, ATTEMPT_RETENTION_S)
-    return _write_version(spark, kept, table_root or job_dir(spark, "login_attempts", tables_dir), now)
+    return _keep_days(spark, kept, "attempted_at", table_root or job_dir(spark, "login_attempts", tables_dir))
 
 
 def activity_log_retention(spark: SparkSession, tables_dir: str, n: int = activity.LOG_LIMIT,

@@ -77,6 +77,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that readers see whole or not at all; False, with nothing written, if it exists already."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath) and fs.rename(_fs_and_path(spark, draft)[1], hpath):
+        return True
+    fs.delete(_fs_and_path(spark, draft)[1], False)
+    return False
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_text`; None when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
