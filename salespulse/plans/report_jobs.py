@@ -177,9 +177,9 @@ def report_sql_text() -> str:
 
 def sales_report_sql_text(spark: SparkSession, tables_dir: str, as_of: date | str = sales.DEFAULT_AS_OF,
                           floor_date: date | str = sales.FLOOR_DATE, products=sales.REPORT_PRODUCTS) -> DataFrame:
-    """Run the report's SQL text over temp views of the input tables, with bound parameters."""
-    for name, df in zip(REPORT_INPUTS, _inputs(spark, tables_dir)):
-        df.createOrReplaceTempView(name)
-    args = {"as_of": F.lit(parse_date(as_of)), "floor_date": F.lit(parse_date(floor_date)),
-            "products": F.array(*[F.lit(p) for p in products])}
-    return spark.sql(report_sql_text(), args=args)
+    """Run the report's SQL text over the input tables, with bound parameters. The session's own views stay as they are.
+    Each product is a parameter of its own, so that the list reaches the scan as a filter."""
+    wanted = {f"product_{i}": p for i, p in enumerate(products)}
+    text = report_sql_text().replace(":products", ", ".join(f":{name}" for name in wanted) or "NULL")
+    args = {"as_of": parse_date(as_of), "floor_date": parse_date(floor_date), **wanted}
+    return spark.sql(text, args=args, **dict(zip(REPORT_INPUTS, _inputs(spark, tables_dir), strict=True)))

@@ -111,3 +111,16 @@ def test_running_sums_equal_one_day_reports(spark, small, first, last):
         day = first + timedelta(days=i)
         for r in sales.period_averages(base, report_periods(day)).collect():
             assert tuple(r[n] for n in names) == ranged.get((day, *tuple(r)[:3]), (0.0,) * 8)
+
+
+def test_sql_text_keeps_the_callers_views_and_filters_in_the_scan(spark, small):
+    spark.range(3).createOrReplaceTempView("billing_lines")
+    report = report_jobs.sales_report_sql_text(spark, small)
+    assert report.count() > 0 and spark.table("billing_lines").columns == ["id"]
+    spark.catalog.dropTempView("billing_lines")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # plans cut long lists of filters short
+    report = report_jobs.sales_report_sql_text(spark, small)
+    pushed = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "PushedFilters" in line]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert any("In(product_hierarchy1" in line for line in pushed)
+    assert report_jobs.sales_report_sql_text(spark, small, products=()).count() == 0
