@@ -25,11 +25,15 @@ from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, table_path, with_field
 from salespulse.streaming import accounts
 
-def file_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: Files that wait are taken together up to this size, as every micro-batch has a price of its own.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, tables_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """An input table read as a stream of delivered files, with its explicit schema. The table may
     be a folder of delivery files or a single file; a glob pattern covers both."""
     pattern = table_path(tables_dir, table) + "*"
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
             .parquet(pattern))
 
 

@@ -130,3 +130,13 @@ def test_random_deliveries_equal_the_batch_rule():
                 certain += not late
             account, passed = held.state(), max(passed, max(seen)[0] - 5)
         assert certain
+
+
+@pytest.mark.parametrize("table, stream", [
+    ("billing_lines", jobs.daily_sales_aggregate_stream)])
+def test_small_deliveries_are_taken_together(spark, small, tmp_path, table, stream):
+    tables, root = str(tmp_path / "tables"), tmp_path / "root"
+    read_table(spark, small, table).limit(60).repartition(6).write.parquet(f"{tables}/{table}.parquet")
+    assert stream(spark, tables, str(root)).count()
+    sources = [path for path in (root / "_checkpoint" / "sources" / "0").iterdir() if path.name.isdigit()]
+    assert len(sources) == 1  # one entry for each micro-batch with files
