@@ -7,7 +7,9 @@ stored events and decided again; until the run is over, the account's further ev
 trusted. State expires once the stream's watermark has passed the account's latest event by the window. No event is dropped for being
 late: without a state, one behind the watermark counts as late.
 
-All events that a micro-batch holds for one account are sorted together in one task; the number of files in a batch bounds them.
+Accounts are dealt into groups by a hash of their e-mail. A group's states are stored together and its events decided in one Python
+call, as a call takes much longer than a decision. All events that a micro-batch holds for one group are sorted together in one
+task; the size of a batch bounds them.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from salespulse.operators.timeline import gap_sessions
 from salespulse.plans.log_jobs import log_day
 
 DELAY = "10 minutes"
-STATE = "latest long, latest_id long, run_start long, remembered array<long>, certain boolean"
+STATE = "accounts array<struct<email: string, latest: long, latest_id: long, run_start: long, remembered: array<long>, certain: boolean>>"
+#: Groups of accounts. A stream that has begun must keep their number.
+GROUPS = 256
 
 
 class Rule(NamedTuple):
@@ -56,26 +60,32 @@ def decided(events: DataFrame, rule: Rule) -> DataFrame:
     names = _names(rule.columns)
     at = parse_utc(F.col(rule.time_column))
     rows = F.array(F.struct(F.lit(True).alias("event"), F.lit(None).cast("timestamp").alias("at")), F.struct(F.lit(False).alias("event"), at.alias("at")))
-    return (events.select(*names, F.unix_seconds(at).alias("sec"), F.inline(rows)).withWatermark("at", DELAY).groupBy("email")
+    group = F.pmod(F.hash("email"), F.lit(GROUPS)).alias("group")
+    return (events.select(*names, group, F.unix_seconds(at).alias("sec"), F.inline(rows)).withWatermark("at", DELAY).groupBy("group")
             .applyInPandasWithState(_decider(rule, names), f"{rule.columns}, sec long, {rule.decision}, late boolean", STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def _decider(rule: Rule, names: list[str]):
     def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        if state.hasTimedOut:  # for all accounts of the group
             state.remove()
             return
         passed = state.getCurrentWatermarkMs() // 1000
         events = pd.concat([frame[frame["event"]] for frame in frames], ignore_index=True).sort_values(["sec", "id"])
-        account = Account(rule.window_s, passed, *state.get) if state.exists else Account(rule.window_s, passed)
+        stored = state.get[0] if state.exists else []
+        accounts = {email: Account(rule.window_s, passed, latest, *rest) for email, latest, *rest in stored if latest + rule.window_s >= passed}
         timed = events["sec"].notna()
-        rows = [account.decide(rule, int(sec), int(number), row) for sec, number, row in
-                zip(events["sec"][timed], events["id"][timed], events[timed].itertuples(index=False), strict=True)]
+        rows = []
+        for row, sec in zip(events[timed].itertuples(index=False), events["sec"][timed], strict=True):
+            account = accounts.get(row.email) or accounts.setdefault(row.email, Account(rule.window_s, passed))
+            rows.append(account.decide(rule, int(sec), int(row.id), row))
         rows += [(*rule.alone, False)] * int((~timed).sum())  # nothing collides with an event without a time
-        if account.latest is not None:
-            state.update(account.state())
-            state.setTimeoutTimestamp(1000 * (max(account.latest + rule.window_s, passed) + 1))
+        if accounts:
+            state.update(([(email, *account.state()) for email, account in accounts.items()],))
+            state.setTimeoutTimestamp(1000 * (max(passed, *[account.latest + rule.window_s for account in accounts.values()]) + 1))
+        elif state.exists:
+            state.remove()
         decisions = pd.DataFrame(rows, columns=[*_names(rule.decision), "late"], index=events.index)
         yield pd.concat([events[[*names, "sec"]], decisions], axis=1)
 

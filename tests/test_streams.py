@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from salespulse.operators import log_sql, signin
@@ -133,10 +134,42 @@ def test_random_deliveries_equal_the_batch_rule():
 
 
 @pytest.mark.parametrize("table, stream", [
-    ("billing_lines", jobs.daily_sales_aggregate_stream)])
+    ("billing_lines", jobs.daily_sales_aggregate_stream),
+    ("reset_tokens", jobs.reset_throttle_stream)])
 def test_small_deliveries_are_taken_together(spark, small, tmp_path, table, stream):
     tables, root = str(tmp_path / "tables"), tmp_path / "root"
     read_table(spark, small, table).limit(60).repartition(6).write.parquet(f"{tables}/{table}.parquet")
     assert stream(spark, tables, str(root)).count()
     sources = [path for path in (root / "_checkpoint" / "sources" / "0").iterdir() if path.name.isdigit()]
     assert len(sources) == 1  # one entry for each micro-batch with files
+
+
+class GroupOfAccounts:
+    """Stands for the state that Spark hands over with a group."""
+    hasTimedOut, exists, watermark, get, until = False, False, 0, None, None
+
+    def getCurrentWatermarkMs(self):
+        return 1000 * self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, until):
+        self.until = until
+
+
+def test_accounts_of_a_group_are_decided_apart():
+    # made-up requests of two accounts, and a third one that comes when the state of the first is over
+    names = ["id", "email", "created_at"]
+    decide, state = accounts._decider(jobs.THROTTLE, names), GroupOfAccounts()
+
+    def granted(*requests):
+        frame = pd.DataFrame([(n, email, "", sec, True) for n, email, sec in requests], columns=[*names, "sec", "event"])
+        return {r.id: (r.granted, r.late) for r in next(decide((7,), iter([frame]), state)).itertuples()}
+
+    assert granted((1, "a@x.com", 1000), (2, "b@x.com", 1200), (3, "a@x.com", 1100), (4, "b@x.com", None)) == {
+        1: (True, False), 2: (True, False), 3: (False, False), 4: (True, False)}
+    assert {account[0] for account in state.get[0]} == {"a@x.com", "b@x.com"} and state.until == 1_501_000
+    state.watermark = 1450
+    assert granted((5, "c@x.com", 1460), (6, "b@x.com", 1480)) == {5: (True, False), 6: (False, False)}
+    assert {account[0] for account in state.get[0]} == {"b@x.com", "c@x.com"}
