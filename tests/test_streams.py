@@ -135,7 +135,8 @@ def test_random_deliveries_equal_the_batch_rule():
 
 @pytest.mark.parametrize("table, stream", [
     ("billing_lines", jobs.daily_sales_aggregate_stream), ("reset_tokens", jobs.reset_throttle_stream),
-    ("login_attempts", jobs.login_lockout_stream), ("activity_log", jobs.activity_log_ingest_stream)])
+    ("login_attempts", jobs.login_lockout_stream), ("activity_log", jobs.activity_log_ingest_stream),
+    ("login_attempts", jobs.login_alert_stream)])
 def test_small_deliveries_are_taken_together(spark, small, tmp_path, table, stream):
     tables, root = str(tmp_path / "tables"), tmp_path / "root"
     read_table(spark, small, table).limit(60).repartition(6).write.parquet(f"{tables}/{table}.parquet")
