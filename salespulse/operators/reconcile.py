@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespulse.functions.calendar import report_periods
@@ -29,18 +29,16 @@ def billing_outcome(floor_date: date = sales.FLOOR_DATE, products=sales.REPORT_P
 def billing_reconciliation(lines: DataFrame) -> DataFrame:
     """Lines and quantity per billing month and outcome, and how much of them are repeated loads of a line.
 
-    Copies of a line share their document and item number. They are first reduced to one row per line, so the second
-    aggregation sees each line once."""
+    Copies of a line share their document and item number. Nearly every line has a number of its own, so grouping by it would
+    hold all lines of a task in memory; they are sorted instead, which can spill, and each row but the first counts as repeated."""
+    rows = lines.select("billing_doc", "item_no", F.trunc("billing_date", "MM").alias("month"), billing_outcome().alias("outcome"), "sales_quantity")
+    copies = Window.partitionBy("billing_doc", "item_no", "month", "outcome").orderBy(F.desc_nulls_last("sales_quantity"))
+    again = F.col("copy") > 1
     units = sales.quantity_units(F.col("sales_quantity"))
-    per_line = (
-        lines.groupBy("billing_doc", "item_no", F.trunc("billing_date", "MM").alias("month"), billing_outcome().alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(units).alias("total"), F.max(units).alias("one"))
-    )
-    again = F.when(F.col("n") > 1, F.col("total") - F.col("one")).otherwise(F.lit(0))
-    return per_line.groupBy("month", "outcome").agg(
-        F.sum("n").alias("lines"), F.coalesce(F.sum("total"), F.lit(0)).cast("double").alias("quantity"),
-        F.sum(F.col("n") - 1).alias("repeated_lines"),
-        F.coalesce(F.sum(again), F.lit(0)).cast("double").alias("repeated_quantity"))
+    return rows.withColumn("copy", F.row_number().over(copies)).groupBy("month", "outcome").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(units), F.lit(0)).cast("double").alias("quantity"),
+        F.count_if(again).alias("repeated_lines"),
+        F.coalesce(F.sum(F.when(again, units)), F.lit(0)).cast("double").alias("repeated_quantity"))
 
 
 def master_data_gaps(kept: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame) -> DataFrame:

@@ -35,3 +35,9 @@ def test_sessions_over_bucket_edges(spark):
         "id", "'a@x.com' AS email", "timestamp_seconds(hour * 3600) AS logged_at", "action")
     found = {(r.first_id, r.events, r.seconds, r.closed) for r in activity.portal_sessions(rows).collect()}
     assert found == {(1, 3, 23 * 3600, False), (4, 1, 0, True), (5, 1, 0, False), (6, 2, 0, True), (8, 1, 0, False)}
+
+
+def test_reconciliation_holds_no_group_for_each_line(spark, small, capsys):
+    report_jobs.billing_reconciliation(spark, small).explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("billing_doc" in line for line in aggregates)
