@@ -11,6 +11,7 @@ Three variants:
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -146,17 +147,19 @@ def report_as_text(report_df: DataFrame) -> DataFrame:
 
 
 def report_range(rollup: DataFrame, customers: DataFrame, offices: DataFrame, executives: DataFrame,
-                 first: date, last: date, executives_mode: str = "distinct") -> DataFrame:
-    """Reports for every ``as_of`` in [first, last] in one plan, tagged with ``as_of``.
+                 first: date, last: date, executives_mode: str = "distinct", only: Collection[date] | None = None) -> DataFrame:
+    """Reports for every ``as_of`` in [first, last], or those in ``only``, in one plan, tagged with ``as_of``.
 
     Last order date and latest customer group do not depend on the report date and are computed
-    once per key. The period sums of all report dates come from running sums (:func:`range_averages`)."""
-    per_key = sales.key_sums(rollup, ()).select(*sales.KEY, "last_order_date", "latest_group")
+    once per key. The averages of all report dates come from :func:`range_averages`."""
+    # a first step per group needs no sorting, unlike the latest group itself
+    latest = rollup.groupBy(*sales.KEY, "customer_group").agg(F.max("billing_date").alias("billing_date"))
+    per_key = sales.key_sums(latest, ()).select(*sales.KEY, "last_order_date", "latest_group")
     per_key = per_key.withColumn(
         "CustomerGroup", F.max("latest_group").over(Window.partitionBy("customer_id")).getField("group")
     ).drop("latest_group")
     kept = (
-        range_averages(rollup, first, last).where(sales.active())
+        range_averages(rollup, first, last, only).where(sales.active())
         .join(per_key, list(sales.KEY))
         .withColumns(sales.differences())
         .withColumn("Sales_Trend", sales.trend(F.col("MTD"), F.col("LYMTD")))
@@ -165,31 +168,35 @@ def report_range(rollup: DataFrame, customers: DataFrame, offices: DataFrame, ex
     return _with_dimensions(kept, customers, offices, executives, executives_mode)
 
 
-def range_averages(rollup: DataFrame, first: date, last: date) -> DataFrame:
-    """Averages per day of every period, for each key with a known office and each ``as_of`` in [first, last].
+def range_averages(rollup: DataFrame, first: date, last: date, only: Collection[date] | None = None) -> DataFrame:
+    """Averages per day of every period, for each ``as_of`` in [first, last] (or in ``only``) and each key with a known office and
+    a row in one of the periods.
 
     The first days and ends of all periods cut the calendar into stretches. Quantities are summed once per key and stretch,
-    and then run up to each cut, so that a period's sum is the difference of two running sums, whatever the number of
-    report dates. Rows are never copied to report dates. There is one running sum for each cut, about four for each
-    report date, so ranges of a month or so suit best."""
+    and these sums are added up for the periods that hold the stretch. Report dates share many periods, so each average is
+    taken once per key; periods without rows cost nothing. A stretch lies in a few periods for each report date, so ranges
+    of a month or so suit best."""
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    cuts = sorted({cut for day in days for p in report_periods(day) for cut in (p.lo, p.hi)})
+    days = [day for day in days if only is None or day in only]
+    spans = sorted({(p.lo, p.hi, p.days) for day in days for p in report_periods(day) if p.days and p.lo < p.hi})
+    cuts = sorted({cut for lo, hi, _ in spans for cut in (lo, hi)})
+    holding = [[i for i, (lo, hi, _) in enumerate(spans) if lo <= cut < hi] for cut in cuts]
     # for each day from the first cut on, the number of cuts up to it, less one
     stretch = F.lit([bisect_right(cuts, cuts[0] + timedelta(days=i)) - 1 for i in range((cuts[-1] - cuts[0]).days + 1)])
     d = F.col("billing_date")
     summed = (rollup.where((d >= F.lit(cuts[0])) & (d < F.lit(cuts[-1])) & F.col("sales_office_id").isNotNull())
               .groupBy(*sales.KEY, F.get(stretch, F.datediff(d, F.lit(cuts[0]))).alias("stretch")).agg(F.sum("units").alias("units")))
-    before = [F.coalesce(F.sum(F.when(F.col("stretch") < i, F.col("units"))), F.lit(0)).cast("decimal(37,18)") for i in range(len(cuts))]
-    running = summed.groupBy(*sales.KEY).agg(F.array(*before).alias("before"))
-    places = [(day, *(value for p in report_periods(day) for value in (cuts.index(p.lo), cuts.index(max(p.lo, p.hi)), p.days))) for day in days]
-    calendar = rollup.sparkSession.createDataFrame(places, ", ".join(["as_of date", *[f"{n}_lo int, {n}_hi int, {n}_days int" for n in PERIOD_NAMES]]))
-    rows = running.withColumn("as_of", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(F.broadcast(calendar), "as_of")  # one row per day
-
-    def average(name: str) -> Column:
-        total = F.get("before", F.col(f"{name}_hi")) - F.get("before", F.col(f"{name}_lo"))
-        return F.coalesce((total / F.col(f"{name}_days")).cast("double"), F.lit(0.0)).alias(name)
-
-    return rows.select(*sales.KEY, "as_of", *[average(name) for name in PERIOD_NAMES])
+    held = F.array(*[F.array(*map(F.lit, found)).cast("array<int>") for found in holding])
+    average = (F.sum("units") / F.get(F.lit([n for *_, n in spans]), F.col("span"))).cast("double")
+    averages = (summed.select(*sales.KEY, "units", F.explode(F.get(held, F.col("stretch"))).alias("span"))
+                .groupBy(*sales.KEY, "span").agg(average.alias("average"))
+                .groupBy(*sales.KEY).agg(F.map_from_entries(F.collect_list(F.struct("span", "average"))).alias("averages")))
+    number = {span: i for i, span in enumerate(spans)}
+    places = [(day, *(number.get((p.lo, p.hi, p.days), -1) for p in report_periods(day))) for day in days]
+    calendar = rollup.sparkSession.createDataFrame(places, ", ".join(["as_of date", *[f"{n}_span int" for n in PERIOD_NAMES]]))
+    rows = averages.withColumn("as_of", F.explode(F.lit(days))).join(F.broadcast(calendar), "as_of")  # one row per day
+    return rows.select(*sales.KEY, "as_of", *[
+        F.coalesce(F.try_element_at("averages", F.col(f"{name}_span")), F.lit(0.0)).alias(name) for name in PERIOD_NAMES])
 
 
 def _project_with(joined: DataFrame, extra: tuple[str, ...]) -> DataFrame:

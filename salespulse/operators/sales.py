@@ -178,8 +178,8 @@ def last_order_date(base: DataFrame, keys=KEY) -> DataFrame:
     return base.groupBy(*keys).agg(F.max("billing_date").alias("last_order_date"))
 
 
-def daily_rollup(base: DataFrame) -> DataFrame:
-    """Base rows summed per key, billing day and customer group (as micro-units). The report over
-    this rollup equals the report over the base rows, at a fraction of the input size."""
-    return base.groupBy(*KEY, "billing_date", "customer_group").agg(
+def daily_rollup(base: DataFrame, *marks: str) -> DataFrame:
+    """Base rows summed per key, billing day and customer group (as micro-units), and per value of the columns ``marks``. The
+    report over this rollup equals the report over the base rows, at a fraction of the input size."""
+    return base.groupBy(*KEY, "billing_date", "customer_group", *marks).agg(
         F.sum(quantity_units(F.col("sales_quantity"))).alias("units"))

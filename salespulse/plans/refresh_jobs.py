@@ -44,17 +44,44 @@ def daily_report_snapshot(spark: SparkSession, tables_dir: str, now: datetime |
     return stored.select(*SNAPSHOT_COLUMNS)
 
 
-def _runs(days: list[date], longest: int = 31) -> list[tuple[date, date]]:
-    """Consecutive runs of days, as inclusive (first, last) pairs of at most ``longest`` days."""
-    runs: list[tuple[date, date]] = []
+def _runs(days: list[date], longest: int = 31) -> list[list[date]]:
+    """The ascending ``days`` in groups, each within ``longest`` days."""
+    runs: list[list[date]] = []
     for d in days:
-        if runs and runs[-1][1] + timedelta(days=1) == d and (d - runs[-1][0]).days < longest:
-            runs[-1] = (runs[-1][0], d)
+        if runs and (d - runs[-1][0]).days < longest:
+            runs[-1].append(d)
         else:
-            runs.append((d, d))
+            runs.append([d])
     return runs
 
 
+def _days(first_day: date | str, last_day: date | str) -> list[date]:
+    first, last = parse_date(first_day), parse_date(last_day)
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def _missing(spark: SparkSession, root: str, days: list[date]) -> list[date]:
+    return [day for day in days if not has_partition(spark, root, "as_of", day)]
+
+
+def _stored_rollup(rollup: DataFrame) -> DataFrame:
+    """The rollup, written once so that each build reads it instead of the billing lines."""
+    path = fresh_dir(rollup.sparkSession, "report_backfill_rollup")
+    rollup.write.parquet(path)
+    return rollup.sparkSession.read.schema(rollup.schema).parquet(path)
+
+
+def _build_days(rollup: DataFrame, dimensions: list[DataFrame], root: str, days: list[date]) -> None:
+    """Store the reports of ``days``. Days within a month are built by one plan; each replaces only its own partition."""
+    for run in _runs(days):
+        write_partitions(report.report_range(rollup, *dimensions, run[0], run[-1], only=run), root, "as_of", run)
+
+
+def _read_days(spark: SparkSession, rollup: DataFrame, dimensions: list[DataFrame], root: str, days: list[date]) -> DataFrame:
+    schema = report.report_from_base(rollup, *dimensions, sales.DEFAULT_AS_OF).schema
+    return read_partitions(spark, root, schema, "as_of", T.DateType(), days).select(*BACKFILL_COLUMNS)
+
+
 def report_backfill_range(spark: SparkSession, tables_dir: str, first_day: date | str = BACKFILL_FIRST,
                           last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None,
                           rebuild: tuple[date, ...] = (), loaded_before: datetime | str | None = None) -> DataFrame:
@@ -62,27 +89,20 @@ def report_backfill_range(spark: SparkSession, tables_dir: str, first_day: date
 
     The base rows are first reduced to a daily rollup, stored for this run (read once per run instead of
     once per day). Days whose partition is already complete are skipped, so a restarted run resumes
-    where it stopped; days in ``rebuild`` are built again from the lines as they are now. Each run of
-    consecutive days is built by one plan (:func:`~salespulse.operators.report.report_range`), and
+    where it stopped; days in ``rebuild`` are built again from the lines as they are now. Days within a month
+    are built by one plan (:func:`~salespulse.operators.report.report_range`), and
     each day replaces only its own partition. ``loaded_before`` leaves out lines loaded at that time or later.
     """
-    first, last = parse_date(first_day), parse_date(last_day)
     root = snapshot_root or job_dir(spark, "report_backfill", tables_dir)
-    lines, customers, offices, executives = _inputs(spark, tables_dir)
+    lines, *dimensions = _inputs(spark, tables_dir)
     if loaded_before is not None:
         lines = lines.where(F.col("loaded_at") < utc_literal(loaded_before))
-    base = sales.daily_rollup(sales.base_sales(lines))
-    schema = report.report_from_base(base, customers, offices, executives, first).schema
-    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    missing = [day for day in days if day in rebuild or not has_partition(spark, root, "as_of", day)]
-    if missing:
-        rollup_path = fresh_dir(spark, "report_backfill_rollup")
-        base.write.parquet(rollup_path)
-        rollup = spark.read.parquet(rollup_path)
-        for lo, hi in _runs(missing):
-            built = report.report_range(rollup, customers, offices, executives, lo, hi)
-            write_partitions(built, root, "as_of", [day for day in missing if lo <= day <= hi])
-    return read_partitions(spark, root, schema, "as_of", T.DateType(), days).select(*BACKFILL_COLUMNS)
+    rollup = sales.daily_rollup(sales.base_sales(lines))
+    days = _days(first_day, last_day)
+    due = sorted({*_missing(spark, root, days), *(day for day in days if day in rebuild)})
+    if due:
+        _build_days(_stored_rollup(rollup), dimensions, root, due)
+    return _read_days(spark, rollup, dimensions, root, days)
 
 
 def report_days_rebuild(spark: SparkSession, tables_dir: str, rebuild_days: tuple[date, ...] = REBUILD_DAYS,
@@ -90,11 +110,19 @@ def report_days_rebuild(spark: SparkSession, tables_dir: str, rebuild_days: tupl
                         last_day: date | str = BACKFILL_LAST, snapshot_root: str | None = None) -> DataFrame:
     """Store a report per day from the lines known at ``first_load``, then build ``rebuild_days`` again from all lines.
     The other days keep their first build; ``rebuilt`` tells which is which. Without ``snapshot_root`` the reports are
-    stored anew; with it, complete days are kept."""
+    stored anew; with it, complete days are kept. Both builds read one rollup of the billing lines, which keeps lines
+    known at ``first_load`` apart from later ones."""
     root = snapshot_root or fresh_dir(spark, "report_days_rebuild")
-    report_backfill_range(spark, tables_dir, first_day, last_day, root, loaded_before=first_load)
-    stored = report_backfill_range(spark, tables_dir, first_day, last_day, root, rebuild=rebuild_days)
-    return stored.withColumn("rebuilt", F.col("as_of").isin(*rebuild_days))
+    lines, *dimensions = _inputs(spark, tables_dir)
+    known = F.coalesce(F.col("loaded_at") < utc_literal(first_load), F.lit(False))
+    rollup = sales.daily_rollup(sales.base_rows(lines).select(*sales.BASE_COLUMNS, known.alias("known")), "known")
+    days = _days(first_day, last_day)
+    missing, again = _missing(spark, root, days), [day for day in days if day in rebuild_days]
+    if missing or again:
+        stored = _stored_rollup(rollup)
+        _build_days(stored.where("known"), dimensions, root, missing)
+        _build_days(stored, dimensions, root, again)
+    return _read_days(spark, rollup, dimensions, root, days).withColumn("rebuilt", F.col("as_of").isin(*rebuild_days))
 
 
 AGGREGATE_SCHEMA = T.StructType([

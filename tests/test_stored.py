@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from salespulse.operators import roster, signin
 from salespulse.plans import refresh_jobs
 from salespulse.plans.snapshots import has_partition, read_partition, write_partition
+from salespulse.session import list_names, work_dir
 from tests.helpers import as_multiset
 
 
@@ -54,3 +55,12 @@ def test_late_lines_reach_only_rebuilt_days(spark, small, tmp_path):
     expected = now.where(F.col("as_of") == F.lit(first)).unionByName(then.where(F.col("as_of") == F.lit(last)))
     assert as_multiset(rows.collect()) == as_multiset(expected.collect())
     assert as_multiset(now.collect()) != as_multiset(then.collect())
+
+
+def test_rebuild_reads_the_lines_once_and_builds_its_days_together(spark, small, tmp_path):
+    rollups = f"{work_dir(spark)}/salespulse/report_backfill_rollup"
+    before, days = len(list_names(spark, rollups)), (date(2026, 12, 5), date(2026, 12, 7))
+    rows = refresh_jobs.report_days_rebuild(spark, small, days, "2026-12-01 00:00:00", days[0], days[1], str(tmp_path))
+    assert {r.as_of for r in rows.where("rebuilt").select("as_of").distinct().collect()} == set(days)
+    assert len(list_names(spark, rollups)) == before + 1
+    assert len([name for name in list_names(spark, str(tmp_path)) if name.startswith("build=")]) == 2
