@@ -23,7 +23,7 @@ from salespulse.plans.refresh_jobs import read_daily_aggregate, touched_months,
 from salespulse.plans.snapshots import write_partition
 from salespulse.session import job_dir, path_exists
 from salespulse.sources.tables import SCHEMAS, read_table, table_path, with_field
-from salespulse.streaming import accounts
+from salespulse.streaming import accounts, alerts
 
 #: Files that wait are taken together up to this size, as every micro-batch has a price of its own.
 BATCH_BYTES = 1 << 30
@@ -112,10 +112,8 @@ def login_alert_stream(spark: SparkSession, tables_dir: str, root: str | None =
     A window closes when the stream has got :data:`~salespulse.streaming.accounts.DELAY` past its end; its count is then stored and
     its state forgotten. ``alerted`` is that count, ``late`` the failures that came after it. Windows that are open when the table
     ends count as they are."""
-    root = root or job_dir(spark, "login_alert_stream", tables_dir)
-    attempts = signin.timed_attempts(file_stream(spark, tables_dir, "login_attempts")).withWatermark("ts", accounts.DELAY)
-    closing = (signin.sliding_windows(attempts).agg(F.count_if("failed").alias("alerted")).where("alerted > 0")
-               .select("email", F.col("w.start").alias("window_start"), "alerted"))
+    root = root or job_dir(spark, "login_window_alerts", tables_dir)
+    closing = alerts.closed_windows(signin.timed_attempts(file_stream(spark, tables_dir, "login_attempts")))
     (closing.writeStream.format("parquet").outputMode("append").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     issued = spark.read.schema(closing.schema).parquet(f"{root}/alerts")
@@ -123,6 +121,7 @@ def login_alert_stream(spark: SparkSession, tables_dir: str, root: str | None =
     reached = signin.timed_attempts(table).agg(F.max("sec")).first()[0] or 0
     is_open = F.col("window_start") + F.expr(f"INTERVAL {signin.ALERT_WINDOW}") + F.expr(f"INTERVAL {accounts.DELAY}") > F.timestamp_seconds(F.lit(reached))
     alerted = F.coalesce("alerted", F.when(is_open, F.col("failures")), F.lit(0))
-    return (signin.lockout_sliding(table).join(issued, ["email", "window_start"], "left")
+    # merged, never broadcast: the files of issued counts are far smaller than their rows in memory
+    return (signin.lockout_sliding(table).join(issued.hint("merge"), ["email", "window_start"], "left")
             .select("email", "window_start", "failures", alerted.alias("alerted"), (F.col("failures") - alerted).alias("late"),
                     (alerted >= signin.LOCKOUT_LIMIT).alias("flagged")))

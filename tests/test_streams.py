@@ -8,7 +8,7 @@ import pytest
 from salespulse.operators import log_sql, signin
 from salespulse.plans import log_jobs
 from salespulse.session import fresh_dir
-from salespulse.streaming import accounts, jobs
+from salespulse.streaming import accounts, alerts, jobs
 from salespulse.sources.tables import SCHEMAS, read_table
 from tests.helpers import as_multiset, duck_rows
 
@@ -158,6 +158,9 @@ class GroupOfAccounts:
     def setTimeoutTimestamp(self, until):
         self.until = until
 
+    def remove(self):
+        self.exists, self.get = False, None
+
 
 def test_accounts_of_a_group_are_decided_apart():
     # made-up requests of two accounts, and a third one that comes when the state of the first is over
@@ -174,3 +177,29 @@ def test_accounts_of_a_group_are_decided_apart():
     state.watermark = 1450
     assert granted((5, "c@x.com", 1460), (6, "b@x.com", 1480)) == {5: (True, False), 6: (False, False)}
     assert {account[0] for account in state.get[0]} == {"b@x.com", "c@x.com"}
+
+
+def test_alerts_keep_a_failure_once_and_are_not_broadcast(spark, tmp_path):
+    # made-up attempts of 20 accounts within a minute; every second one fails, and each lies in 15 open windows
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "root")
+    _deliver(spark, tables, [(n, f"{n}@x.com", "1.1.1.1", f"2026-01-01 10:00:{n:02d}", n % 2) for n in range(20)])
+    found = jobs.login_alert_stream(spark, tables, root)
+    assert found.count() == 10 * 15
+    assert spark.read.format("statestore").load(f"{root}/_checkpoint").count() <= 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_window_is_issued_when_the_watermark_passes_its_end():
+    # made-up failures of one account; the windows that hold minute 100 end from minute 101 to 115
+    state = GroupOfAccounts()
+
+    def issued(watermark_min, *arrivals):
+        state.watermark = 60 * watermark_min
+        frame = pd.DataFrame(arrivals, columns=["email", "minute", "failures"]).astype({"minute": "int64", "failures": "int64"})
+        return {r.start: r.alerted for part in alerts.count_group((7,), iter([frame]), state) for r in part.itertuples()}
+
+    assert issued(90, ("a@x.com", 100, 1), ("a@x.com", 100, 1), ("a@x.com", 101, 0)) == {}
+    assert state.get == (90, ["a@x.com"], [100], [2]) and state.until == 101 * 60_000 - 1
+    assert issued(103, ("a@x.com", 100, 1)) == {86: 2, 87: 2, 88: 2}
+    assert issued(104) == {89: 3}
+    assert issued(200) == {start: 3 for start in range(90, 101)} and not state.exists
