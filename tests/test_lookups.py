@@ -43,6 +43,26 @@ def test_no_lines_and_no_events(spark):
     assert asof.report_seen(events.limit(0), none, date(2026, 3, 1)).count() == 0
 
 
+def test_lines_and_events_with_gaps(spark):
+    # made-up rows: two events and two loads in the same second, a repeated event, nulls, and a refresh before the first daily build
+    def at(day, hour):
+        return datetime(2026, 3, day, hour, tzinfo=timezone.utc)
+    events = [(1, "a@x.com", at(1, 7), None), (2, None, at(1, 8), asof.REFRESH), (3, "a@x.com", at(1, 8), "Login"),
+              (4, "a@x.com", at(4, 8), "Login"), (4, "a@x.com", at(4, 8), "Login"), (5, "a@x.com", at(6, 12), None)]
+    lines = [(None, 9.0), (at(1, 6), 8.0), (at(1, 8), 4.0), (at(2, 1), None), (at(3, 1), 0.5), (at(3, 1), 0.5), (at(6, 10), 2.0), (at(6, 13), 7.0)]
+    found = asof.report_seen(spark.createDataFrame(events, "id long, email string, logged_at timestamp, action string"),
+                             spark.createDataFrame(lines, "loaded_at timestamp, sales_quantity double"), date(2026, 3, 5)).collect()
+    waited = (4, "a@x.com", at(4, 8), at(1, 8), True, 3, 1.0)
+    assert as_multiset(found) == as_multiset([
+        (1, "a@x.com", at(1, 7), None, None, None, None), (2, None, at(1, 8), at(1, 8), True, 0, 0.0), (3, "a@x.com", at(1, 8), at(1, 8), True, 0, 0.0),
+        waited, waited, (5, "a@x.com", at(6, 12), at(6, 9), False, 1, 2.0)])
+
+
+def test_billing_lines_are_read_for_hours_and_for_moments_only(spark, small):
+    plan = log_jobs.report_seen_by_users(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [billing_date") == 2
+
+
 def _expected_records(file_id, layout, body):
     needed, name = (8, 2) if layout == "bm" else (6, 4)
     rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r][1:]
